@@ -16,6 +16,8 @@ from horizonkit.functions.measures import (
     Sum,
     max_fold,
 )
+from horizonkit.operators import approx, feature_tables, history
+from horizonkit.operators.features import feature_columns
 from horizonkit.operators.features import horizon_features as _features
 from horizonkit.plans import catalog
 
@@ -78,3 +80,58 @@ def horizon_custom_fold(spark: SparkSession, folder: str) -> DataFrame:
     anchors, facts = _inputs(spark, folder)
     fold = max_fold("pagecount", "PRE_%_MAX_PAGE_COUNT")
     return _features(anchors, facts, measures=[fold], horizons=DEFAULT_HORIZONS)
+
+
+def feature_map(spark: SparkSession, folder: str) -> DataFrame:
+    """The 24 default features per customer event row as one name-to-value map."""
+    anchors, facts = _inputs(spark, folder)
+    wide = _features(anchors, facts)
+    return feature_tables.to_feature_map(wide, feature_columns(), keep=["cid", "eventdate"])
+
+
+def feature_map_to_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature map spread into one column per feature named by the spec table.
+
+    Names the map lacks, such as the short spec's horizons, come out null.
+    """
+    rows = feature_tables.read_spec(catalog.specs(spark, folder))
+    names = list(dict.fromkeys(r.feature for r in rows))
+    return feature_tables.from_feature_map(feature_map(spark, folder), names, keep=["cid", "eventdate"])
+
+
+def feature_long_table(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per customer event row and spec row of the spec table."""
+    anchors, facts = _inputs(spark, folder)
+    rows = feature_tables.read_spec(catalog.specs(spark, folder))
+    return feature_tables.long_features(anchors, facts, rows, keep=("event_id", "cid", "eventdate"))
+
+
+def horizon_features_short_spec(spark: SparkSession, folder: str) -> DataFrame:
+    """Wide features of the spec named ``short`` in the spec table."""
+    anchors, facts = _inputs(spark, folder)
+    rows = feature_tables.read_spec(catalog.specs(spark, folder), names=["short"])
+    if not rows:
+        raise ValueError("the spec table has no rows for spec 'short'")
+    return feature_tables.spec_features(anchors, facts, rows)
+
+
+def feature_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Minimum, maximum, mean and zeros of each default feature over all event rows."""
+    return feature_tables.profile_features(horizon_features(spark, folder), feature_columns())
+
+
+def feature_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of each default feature."""
+    return feature_tables.feature_quantiles(horizon_features(spark, folder), feature_columns())
+
+
+def horizon_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per default horizon: event rows, covered event rows and totals over them."""
+    anchors, facts = _inputs(spark, folder)
+    return history.horizon_coverage(anchors, facts)
+
+
+def horizon_distinct_ids_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct session ids per customer event row and default horizon."""
+    anchors, facts = _inputs(spark, folder)
+    return approx.horizon_distinct_approx(anchors, facts)

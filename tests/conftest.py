@@ -91,3 +91,12 @@ def assert_same_as_sql(df, sql: str, folder: str) -> None:
         f"{sum(missing.values())} rows missing, {sum(extra.values())} extra; "
         f"e.g. missing {list(missing)[:2]} extra {list(extra)[:2]}"
     )
+
+
+@pytest.fixture(scope="session")
+def odd_dir(data_root) -> str:
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    for cand in (os.path.join(data_root, "odd"), os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")):
+        if os.path.isdir(cand):
+            return cand
+    pytest.skip("no folder of odd rows beside the scale folders")

@@ -164,12 +164,8 @@ def test_matches_reference_sql(spark, sf001, name):
     assert_same_as_sql(df, reference_sql(name), sf001)
 
 
-def test_nested_job_matches_sql_on_odd_rows(spark, data_root):
-    odd = os.path.join(os.path.dirname(data_root.rstrip("/")), "odd")
-    if not os.path.isdir(odd):
-        odd = os.path.join(data_root, "odd")
-    if not os.path.isdir(odd):
-        pytest.skip("no folder of odd rows beside the scale folders")
+def test_nested_job_matches_sql_on_odd_rows(spark, odd_dir):
+    odd = odd_dir
     assert_same_as_sql(feature_jobs.horizon_features_nested(spark, odd), reference_sql("horizon_features"), odd)
     assert_same_as_sql(feature_jobs.horizon_features(spark, odd), reference_sql("horizon_features"), odd)
 
