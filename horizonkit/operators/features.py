@@ -47,7 +47,7 @@ from horizonkit.functions.measures import (
 
 # Distinct anchor keys below this count are broadcast to prune facts before the
 # heavy compaction; above it the facts are compacted unpruned.
-BROADCAST_KEY_LIMIT = 2_000_000
+BROADCAST_KEY_LIMIT = 1_000_000
 # Fold steps first run per (key, day, salt) so no single step sees a whole
 # key-day of a hot key.
 FOLD_SALT_BUCKETS = 32

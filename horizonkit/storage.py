@@ -11,20 +11,27 @@ object stores).
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; an error if unset."""
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    When the setting is unset and Spark runs in local mode, a fresh local
+    folder is made and set as the checkpoint folder; on a cluster an unset
+    setting is an error, because a machine-local folder would not be shared.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="horizonkit-checkpoints-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
     return root.rstrip("/")
 
 
