@@ -14,11 +14,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from horizonkit.functions.measures import Measure, measure_for_template
+from horizonkit.functions.measures import DEFAULT_TEMPLATES, Measure, measure_for_template
 from horizonkit.operators.features import horizon_features
 
 # Largest spec table accepted when building a plan from it.
 MAX_SPEC_ROWS = 10_000
+# Named specs come first in this order; others follow by name.
+DEFAULT_SPEC_ORDER = ("default", "short")
 
 
 @dataclass(frozen=True)
@@ -33,19 +35,26 @@ class SpecRow:
 
 
 def read_spec(specs: DataFrame, names: Sequence[str] | None = None) -> list[SpecRow]:
-    """Spec rows in spec order (as ``names`` lists them, else first appearance),
-    then by horizon, then templates in table order."""
-    ordered = specs.select("spec", "horizon_days", "template", F.monotonically_increasing_id().alias("_pos"))
+    """Distinct spec rows in output order.
+
+    Specs come in the order of ``names`` (default: ``default``, ``short``, then
+    any other by name), horizons ascending, and templates in measure order:
+    distinct ids, pages, views, rows, then any other template by name.  The
+    order of rows in the table does not matter, and a repeated row counts once.
+    """
+    table = specs.select("spec", "horizon_days", "template").distinct()
     if names is not None:
-        ordered = ordered.where(F.col("spec").isin(list(names)))
-    rows = ordered.limit(MAX_SPEC_ROWS + 1).collect()
+        table = table.where(F.col("spec").isin(list(names)))
+    rows = table.limit(MAX_SPEC_ROWS + 1).collect()
     if len(rows) > MAX_SPEC_ROWS:
         raise ValueError(f"spec table has more than {MAX_SPEC_ROWS} rows")
-    first_pos: dict[str, int] = {}
-    for r in rows:
-        first_pos[r.spec] = min(first_pos.get(r.spec, r._pos), r._pos)
-    rank = {n: i for i, n in enumerate(names)} if names is not None else first_pos
-    rows.sort(key=lambda r: (rank[r.spec], r.horizon_days, r._pos))
+    spec_order = list(names) if names is not None else list(DEFAULT_SPEC_ORDER)
+    template_order = list(DEFAULT_TEMPLATES)
+
+    def rank(order: list[str], value: str) -> tuple[int, str]:
+        return (order.index(value), "") if value in order else (len(order), value)
+
+    rows.sort(key=lambda r: (rank(spec_order, r.spec), r.horizon_days, rank(template_order, r.template)))
     return [SpecRow(r.spec, int(r.horizon_days), r.template) for r in rows]
 
 

@@ -104,7 +104,7 @@ class SyntheticSizes:
 
     @classmethod
     def scaled_to(cls, fact_rows: int, days: int = generate.DAY_RANGE) -> SyntheticSizes:
-        """Sizes of the reference workload scaled so that sessions equal ``fact_rows``."""
+        """Sizes of the standard synthetic workload scaled so that sessions equal ``fact_rows``."""
         s = fact_rows / generate.FACTS_AT_SCALE_1
         return cls(
             events=math.ceil(generate.ANCHORS_AT_SCALE_1 * s),

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Sizes of the reference workload at scale 1.0.
+# Sizes of the standard synthetic workload at scale 1.0: 2M anchors, 50M facts, 5M keys, 20,000 days.
 ANCHORS_AT_SCALE_1 = 2_000_000
 FACTS_AT_SCALE_1 = 50_000_000
 KEYS_AT_SCALE_1 = 5_000_000

@@ -88,11 +88,29 @@ def test_nest_and_attach_history_as_multisets(spark, sf001):
     assert attached.where(F.size("history") == 0).count() == unmatched
 
 
-def test_odd_rows_match_sql(spark, odd_dir):
-    odd = odd_dir
-    for name in ("session_quality_report", "daily_customer_rollup", "horizon_buckets", "horizon_totals",
-                 "dedupe_events", "anchor_counts_by_type"):
-        assert_same_as_sql(SQL_CHECKED[name](spark, odd), reference_sql(name), odd)
+ODD_CHECKED = {
+    **SQL_CHECKED,
+    "horizon_features": feature_jobs.horizon_features,
+    "horizon_features_multi_anchor": feature_jobs.horizon_features_multi_anchor,
+    "horizon_features_matched": feature_jobs.horizon_features_matched,
+    "horizon_custom_fold": feature_jobs.horizon_custom_fold,
+}
+
+
+@pytest.mark.parametrize("name", sorted(ODD_CHECKED))
+def test_odd_rows_match_sql(spark, odd_dir, name):
+    assert_same_as_sql(ODD_CHECKED[name](spark, odd_dir), reference_sql(name), odd_dir)
+
+
+def test_spec_order_does_not_depend_on_table_order(spark):
+    from horizonkit.operators.feature_tables import read_spec
+
+    rows = [("short", 3, "PRE_%_ROW_COUNT"), ("default", 28, "PRE_%_VIEW_COUNT"), ("short", 3, "PRE_%_sessions"),
+            ("default", 7, "PRE_%_ROW_COUNT"), ("default", 7, "PRE_%_sessions"), ("default", 7, "PRE_%_sessions")]
+    specs = spark.createDataFrame(rows, "spec string, horizon_days int, template string")
+    got = [r.feature for r in read_spec(specs)]
+    assert got == ["PRE_7_sessions", "PRE_7_ROW_COUNT", "PRE_28_VIEW_COUNT", "PRE_3_sessions", "PRE_3_ROW_COUNT"]
+    assert [r.feature for r in read_spec(specs, names=["short"])] == ["PRE_3_sessions", "PRE_3_ROW_COUNT"]
 
 
 def test_feature_map_has_all_24_keys(spark, sf0001):
