@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from horizonkit.functions.text import strip_white_space
+
 
 def _zero(c):
     return F.coalesce(c, F.lit(0).cast("long"))
@@ -51,7 +53,7 @@ def top_keys_by_rows(facts: DataFrame, *, key: str = "cid", k: int = 20) -> Data
 
 def normalized_type(c) -> F.Column:
     """Lower-cased text with surrounding white space removed; null stays null."""
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    return F.lower(strip_white_space(c))
 
 
 def anchor_counts_by_type(

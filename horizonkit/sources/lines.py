@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from horizonkit.functions.text import strip_white_space
+
 # Typed fields of the two kinds of delivered file.
 EVENT_SCHEMA = StructType([StructField("cid", LongType()), StructField("eventdate", LongType())])
 SESSION_SCHEMA = StructType(
@@ -40,7 +42,7 @@ def _parse_options() -> dict[str, str]:
 
 def parsed_column(line: F.Column, schema: StructType) -> tuple[F.Column, F.Column]:
     """(struct of the typed fields, accepted flag) for one line column."""
-    text = F.regexp_replace(line, r"^\s+|\s+$", "")
+    text = strip_white_space(line)
     full = StructType([*schema.fields, StructField(_BAD, StringType())])
     parsed = F.from_json(text, full, _parse_options())
     ok = (
