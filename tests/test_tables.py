@@ -134,7 +134,7 @@ def test_unknown_template_is_an_error(spark):
 
 def test_type_counts_ignore_case_and_any_surrounding_white_space(spark):
     # made-up event rows: the same type with spaces, a tab, a no-break space and mixed case
-    rows = [(1, 10, " Purchase"), (2, 10, "purchase "), (3, 11, "PURCHASE\t"), (3, 11, "PURCHASE\t"),
+    rows = [(1, 10, " Purchase"), (2, 10, "purchase\u00a0"), (3, 11, "PURCHASE\t"), (3, 11, "PURCHASE\t"),
             (4, None, "cancel"), (5, 12, None)]
     ev = spark.createDataFrame(rows, "event_id long, cid long, event_type string")
     got = {r.event_type: (r.events, r.customers) for r in reports.anchor_counts_by_type(ev).collect()}
