@@ -246,18 +246,28 @@ def _nested(
             return F.greatest(acc, x)
         return acc + F.coalesce(x, F.lit(0).cast("long"))
 
+    # One pass over the history updates every horizon: a record adds to the
+    # slots of each horizon whose cutoff it falls within.
+    slot = {(i, m.slot): f"_h{i}{m.slot}" for i in range(len(horizons)) for m in measures}
+    start = F.struct(*[zero(m).alias(slot[(i, m.slot)]) for i in range(len(horizons)) for m in measures])
+
+    def step(acc: Column, x: Column) -> Column:
+        fields = []
+        for i, r in enumerate(horizons):
+            inside = x[_DAY] <= F.col(anchor_time).cast("long") + F.lit(int(r))
+            for m in measures:
+                cur = acc[slot[(i, m.slot)]]
+                fields.append(F.when(inside, merge(m, cur, x[m.slot])).otherwise(cur).alias(slot[(i, m.slot)]))
+        return F.struct(*fields)
+
+    folded = pairs.select(key, anchor_time, F.aggregate("_hist", start, step).alias("_acc"))
     cols = [F.col(key), F.col(anchor_time)]
-    for r in horizons:
-        cutoff = F.col(anchor_time).cast("long") + F.lit(int(r))
-        upto = F.filter("_hist", lambda x: x[_DAY] <= cutoff)
-        acc = F.aggregate(
-            upto,
-            F.struct(*[zero(m).alias(m.slot) for m in measures]),
-            lambda a, x: F.struct(*[merge(m, a[m.slot], x[m.slot]).alias(m.slot) for m in measures]),
-        )
+    for i, r in enumerate(horizons):
         for m in measures:
-            v = m.finished(acc[m.slot]) if isinstance(m, Fold) else acc[m.slot]
+            v = F.col("_acc")[slot[(i, m.slot)]]
+            v = m.finished(v) if isinstance(m, Fold) else v
             cols.append(_finish(m, v, integer_sums).alias(m.name(r)))
+    pairs = folded
     return pairs.select(*cols)
 
 
