@@ -119,3 +119,20 @@ def test_incremental_refresh_equals_full_rebuild(spark, sf001):
     # an uncommitted version folder is ignored by readers
     os.makedirs(root + "/v000009-deadbeef0000")
     assert rows_of(incremental.read_feature_table(spark, root)) == rows_of(full)
+
+
+def test_feature_job_rerun_after_a_stop_publishes_once(spark, tmp_path):
+    folder = tmp_path / "in"
+    folder.mkdir()
+    # made-up deliveries for one customer
+    (folder / "events-00000.json").write_text("{'cid': 1, 'eventdate': 10}\n")
+    (folder / "sessions-00000-000.json").write_text("{'cid': 1, 'sessiondate': 9, 'sessionids': [4], 'pagecount': 2, 'viewcount': 3}\n")
+    out = str(tmp_path / "features")
+    # a stopped run leaves only its hidden staging folder, with partial files and no commit marker
+    stale = tmp_path / ".features.staging-000000000000"
+    stale.mkdir()
+    (stale / "part-00000.parquet").write_bytes(b"partial")
+    jobs.customer_features_job(spark, str(folder), out)
+    rows = spark.read.parquet(out).collect()
+    assert len(rows) == 1 and rows[0].PRE_7_ROW_COUNT == 1.0
+    assert sorted(p for p in os.listdir(tmp_path) if p.startswith("features")) == ["features", "features_rejected"]
