@@ -97,9 +97,10 @@ class Fold(Measure):
     value.  All are Column expressions, so the fold runs inside Catalyst.
 
     The result must not depend on the order of rows; ``merge`` must agree with
-    folding the rows of both sides in one pass.  With that, the facts are
-    folded per (key, day) first and the day accumulators merged per cutoff,
-    so no step ever sees more than one key-day of rows.
+    folding the rows of both sides in one pass, and ``zero`` must be neutral
+    for ``merge``.  With that, rows are folded in bounded groups per (key,
+    day), the group accumulators merged per day, and the day accumulators
+    merged per cutoff.
     """
 
     zero: Column | None = None

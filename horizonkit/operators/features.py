@@ -48,9 +48,8 @@ from horizonkit.functions.measures import (
 # Distinct anchor keys below this count are broadcast to prune facts before the
 # heavy compaction; above it the facts are compacted unpruned.
 BROADCAST_KEY_LIMIT = 1_000_000
-# Fold steps first run per (key, day, salt) so no single step sees a whole
-# key-day of a hot key.
-FOLD_SALT_BUCKETS = 32
+# Fan-in of the middle level of the fold tree (see _fold_days).
+FOLD_FAN_IN = 256
 
 _DAY = "_day"
 _KIND = "_kind"
@@ -193,17 +192,30 @@ def _cumulative(
 
 
 def _fold_days(facts: DataFrame, key: str, fact_time: str, m: Fold) -> DataFrame:
-    """Per (key, day): the fold accumulator of that day's rows."""
+    """Per (key, day): the fold accumulator of that day's rows.
+
+    A tree of three folds keeps every collected list bounded whatever the
+    skew: rows are folded per (key, day, input partition), so no list holds
+    more than one partition's rows; those accumulators are merged per (key,
+    day, partition mod FOLD_FAN_IN) and then per (key, day), so no merge sees
+    more than max(partitions / FOLD_FAN_IN, FOLD_FAN_IN) accumulators.
+    """
     row = F.struct(*[F.col(c) for c in m.fields])
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in facts.columns]), F.lit(FOLD_SALT_BUCKETS))
     parts = (
-        facts.select(key, F.col(fact_time).cast("long").alias(_DAY), row.alias("_row"), salt.alias("_salt"))
-        .groupBy(key, _DAY, "_salt")
+        facts.select(key, F.col(fact_time).cast("long").alias(_DAY), row.alias("_row"),
+                     F.spark_partition_id().alias("_part"))
+        .groupBy(key, _DAY, "_part")
         .agg(F.collect_list("_row").alias("_rows"))
-        .select(key, _DAY, F.aggregate("_rows", m.zero, m.step).alias("_acc"))
+        .select(key, _DAY, F.pmod("_part", F.lit(FOLD_FAN_IN)).alias("_fan"),
+                F.aggregate("_rows", m.zero, m.step).alias("_acc"))
+    )
+    fanned = (
+        parts.groupBy(key, _DAY, "_fan")
+        .agg(F.collect_list("_acc").alias("_accs"))
+        .select(key, _DAY, F.aggregate("_accs", m.zero, m.merge).alias("_acc"))
     )
     return (
-        parts.groupBy(key, _DAY)
+        fanned.groupBy(key, _DAY)
         .agg(F.collect_list("_acc").alias("_accs"))
         .select(key, _DAY, F.aggregate("_accs", m.zero, m.merge).alias(m.slot))
     )
