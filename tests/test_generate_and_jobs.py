@@ -136,3 +136,17 @@ def test_feature_job_rerun_after_a_stop_publishes_once(spark, tmp_path):
     rows = spark.read.parquet(out).collect()
     assert len(rows) == 1 and rows[0].PRE_7_ROW_COUNT == 1.0
     assert sorted(p for p in os.listdir(tmp_path) if p.startswith("features")) == ["features", "features_rejected"]
+
+
+def test_generated_values_are_roughly_uniform(spark):
+    n, keys, days = 20000, 40000, 100
+    a = generate.generate_anchors(spark, n, keys, days, seed=11)
+    f = generate.generate_facts(spark, n, keys, days, seed=11)
+    for df, col, lo, hi, bins in ((a, "cid", 1, keys, 10), (a, "eventdate", 1, days, 10), (f, "cid", 1, keys, 10),
+                                  (f, "pagecount", 1, 1000, 10)):
+        width = (hi - lo + 1) / bins
+        counts = {r[0]: r[1] for r in df.groupBy(((F.col(col) - lo) / width).cast("int")).count().collect()}
+        assert set(counts) == set(range(bins)), (col, counts)
+        assert all(0.8 * n / bins <= c <= 1.2 * n / bins for c in counts.values()), (col, counts)
+    sizes = f.select(F.size("sessionids").alias("s")).agg(F.avg("s"), F.min("s"), F.max("s")).collect()[0]
+    assert 90 <= sizes[0] <= 111 and sizes[1] == 1 and sizes[2] == 200
