@@ -1,60 +1,56 @@
 """A per-event feature table kept current by upserts.
 
-The table is a folder of immutable versions, ``v000001-<run>``, ``v000002-<run>``
-and so on; a version counts once Spark has committed it (its ``_SUCCESS``
-marker exists), and readers take the highest committed version.  A refresh
-recomputes the features of only the events whose customers received new
-facts, copies every other row of the previous version unchanged, and commits
-the result as the next version.  A refresh that stops half way leaves an
-uncommitted folder that readers ignore, so rerunning it gives the same table.
+The table is an :class:`~horizonkit.streaming.epochs.EpochTable`: the first
+build writes every event as epoch 0, and each refresh writes, as the next
+epoch, only the events whose customers received new facts.  Reading takes
+each event's row from the latest epoch that wrote it, so untouched rows are
+never rewritten and a refresh costs what its affected events cost.  An epoch
+counts once Spark has committed it; a refresh that stops half way leaves an
+uncommitted folder that readers ignore, and rerunning it writes the same
+epoch again.  Every ``COMPACT_EVERY`` refreshes the latest rows are written
+as a snapshot, so reads never merge more than that many epochs.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from horizonkit import storage
 from horizonkit.operators.features import horizon_features
+from horizonkit.streaming.epochs import EpochTable
 
-_VERSION = re.compile(r"^v(\d{6})-[0-9a-f]+$")
+KEYS = ["event_id"]
+COMPACT_EVERY = 20
 
 
-def committed_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
-    """(number, folder) of committed versions, oldest first."""
-    out = []
-    for name in storage.list_dir(spark, root):
-        m = _VERSION.match(name)
-        if m and storage.exists(spark, f"{root}/{name}/_SUCCESS"):
-            out.append((int(m.group(1)), f"{root}/{name}"))
-    return sorted(out)
+def _features(events: DataFrame, facts: DataFrame) -> DataFrame:
+    return horizon_features(events, facts, keep=["event_id", "cid", "eventdate"])
 
 
-def read_feature_table(spark: SparkSession, root: str) -> DataFrame:
-    versions = committed_versions(spark, root)
-    if not versions:
-        raise FileNotFoundError(f"no committed version under {root}")
-    return spark.read.parquet(versions[-1][1])
+def _schema(spark: SparkSession, table: EpochTable):
+    parts = table.committed(spark)
+    if not parts:
+        raise FileNotFoundError(f"no committed version under {table.root}; build the table first")
+    return spark.read.parquet(parts[0][1]).schema
 
 
-def _commit(df: DataFrame, root: str, number: int) -> str:
-    path = f"{root}/v{number:06d}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(path)
-    return path
+def committed_versions(spark: SparkSession, root: str) -> list[tuple[int, str]]:
+    """(number, folder) of the committed builds and refreshes, oldest first."""
+    return EpochTable(root).committed(spark)
 
 
-def _features(events: DataFrame, facts: DataFrame) -> DataFrame:
-    return horizon_features(events, facts, keep=["event_id", "cid", "eventdate"])
+def read_feature_table(spark: SparkSession, root: str) -> DataFrame:
+    """One row per event_id: its features as of the latest committed refresh."""
+    table = EpochTable(root)
+    return table.read_latest(spark, _schema(spark, table), KEYS)
 
 
 def build_feature_table(spark: SparkSession, events: DataFrame, facts: DataFrame, root: str) -> str:
     """First version: features of every event (one row per event_id) over ``facts``."""
-    if committed_versions(spark, root):
+    table = EpochTable(root)
+    if table.committed(spark):
         raise FileExistsError(f"[PATH_ALREADY_EXISTS] {root} already holds a feature table")
-    return _commit(_features(events.dropDuplicates(["event_id"]), facts), root, 1)
+    return table.write(_features(events.dropDuplicates(KEYS), facts), 0)
 
 
 def refresh_feature_table(
@@ -65,14 +61,13 @@ def refresh_feature_table(
     ``facts_so_far`` are all facts up to now, the new ones included.  Only the
     affected events are recomputed, and only from their customers' facts.
     """
-    versions = committed_versions(spark, root)
-    if not versions:
-        raise FileNotFoundError(f"no committed version under {root}; build the table first")
-    number, latest = versions[-1]
-    previous = spark.read.parquet(latest)
+    table = EpochTable(root)
+    schema = _schema(spark, table)
+    number = table.committed(spark)[-1][0] + 1
     touched = new_facts.select("cid").where(F.col("cid").isNotNull()).distinct()
-    events = events.dropDuplicates(["event_id"])
-    affected = events.join(touched, "cid", "left_semi")
+    affected = events.dropDuplicates(KEYS).join(touched, "cid", "left_semi")
     fresh = _features(affected, facts_so_far.join(touched, "cid", "left_semi"))
-    kept = previous.join(affected.select("event_id"), "event_id", "left_anti")
-    return _commit(kept.unionByName(fresh.select(*previous.columns)), root, number + 1)
+    path = table.write(fresh.select(*schema.fieldNames()), number)
+    if number % COMPACT_EVERY == 0:
+        table.compact(spark, schema, KEYS)
+    return path

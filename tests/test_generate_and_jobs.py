@@ -116,8 +116,12 @@ def test_incremental_refresh_equals_full_rebuild(spark, sf001):
     first_rows = spark.read.parquet(first)
     untouched_first = first_rows.join(touched, "cid", "left_anti").select(*first_rows.columns)
     assert not (rows_of(untouched_first) - rows_of(table))
-    # an uncommitted version folder is ignored by readers
-    os.makedirs(root + "/v000009-deadbeef0000")
+    versions = incremental.committed_versions(spark, root)
+    assert [n for n, _ in versions] == [0, 1]
+    affected = events.dropDuplicates(["event_id"]).join(touched, "cid", "left_semi").count()
+    assert spark.read.parquet(versions[1][1]).count() == affected < table.count()
+    # an uncommitted refresh (no commit marker) is ignored by readers
+    os.makedirs(root + "/epoch=2/attempt-deadbeef0000")
     assert rows_of(incremental.read_feature_table(spark, root)) == rows_of(full)
 
 
