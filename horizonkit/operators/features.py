@@ -279,8 +279,7 @@ def _nested(
             v = F.col("_acc")[slot[(i, m.slot)]]
             v = m.finished(v) if isinstance(m, Fold) else v
             cols.append(_finish(m, v, integer_sums).alias(m.name(r)))
-    pairs = folded
-    return pairs.select(*cols)
+    return folded.select(*cols)
 
 
 def horizon_features(

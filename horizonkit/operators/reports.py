@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from horizonkit.functions.days import date_of_day
 from horizonkit.functions.text import strip_white_space
 
 
@@ -67,7 +68,7 @@ def anchor_counts_by_type(
 
 def arrival_lag(facts: DataFrame, *, fact_time: str = "sessiondate", arrived: str = "ingested_at") -> DataFrame:
     """Rows per number of days between a row's day and the calendar day it arrived."""
-    lag = F.datediff(F.to_date(F.col(arrived)), F.date_from_unix_date(F.col(fact_time)))
+    lag = F.datediff(F.to_date(F.col(arrived)), date_of_day(fact_time))
     return (
         facts.where(F.col(fact_time).isNotNull())
         .groupBy(lag.alias("lag_days"))

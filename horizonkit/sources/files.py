@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from horizonkit.functions.days import date_of_day
+
 # Timestamps without zone keep all six fractional digits in JSON text.
 TIMESTAMP_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
@@ -111,7 +113,7 @@ def file_inventory(spark: SparkSession, path: str) -> DataFrame:
 
 def month_of_day(day) -> F.Column:
     """'YYYY-MM' of a day number counted from 1970-01-01; null stays null."""
-    return F.date_format(F.date_from_unix_date(day), "yyyy-MM")
+    return F.date_format(date_of_day(day), "yyyy-MM")
 
 
 def export_by_month(df: DataFrame, path: str, *, day: str = "sessiondate", name: str = "month") -> None:

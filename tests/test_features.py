@@ -185,3 +185,13 @@ def test_distinct_elements_on_other_columns(spark):
     )
     assert out.collect()[0].asDict() == {"k": 1, "t": 5, "A_0": 2.0, "B_0": 1.0, "D_0": 5.0,
                                          "A_1": 2.0, "B_1": 2.0, "D_1": 11.0}
+
+
+def test_day_numbers_from_dates_and_timestamps(spark):
+    from horizonkit.functions.days import date_of_day, day_number
+
+    df = spark.createDataFrame([("2021-01-01 23:59:59",), (None,)], "t string").select(
+        F.col("t").cast("timestamp_ntz").alias("t"))
+    got = [tuple(r) for r in df.select(day_number("t"), day_number("t", origin="2020-12-31"),
+                                       date_of_day(day_number("t")).cast("string")).collect()]
+    assert got == [(18628, 1, "2021-01-01"), (None, None, None)]
