@@ -21,6 +21,10 @@ from horizonkit.plans.publish import OutputExists, publish_parquet
 from horizonkit.sources import files, generate, lines
 
 
+# Subfolder of the feature job's output that holds the rejected lines.
+REJECTED = "_rejected"
+
+
 @dataclass(frozen=True)
 class FeatureJobResult:
     output: str
@@ -41,30 +45,27 @@ def _parse_deliveries(spark: SparkSession, delivery_folder: str, staging: str) -
     return spark.read.parquet(staging)
 
 
-def customer_features_job(
-    spark: SparkSession, delivery_folder: str, output: str, quarantine: str | None = None
-) -> FeatureJobResult:
+def customer_features_job(spark: SparkSession, delivery_folder: str, output: str) -> FeatureJobResult:
     """Read delivered event and session JSON-lines files, compute the 24 default
     features per accepted event line and publish them as Parquet at ``output``.
 
     Files named ``events-*.json`` give anchors (cid, eventdate) and
-    ``sessions-*.json`` give facts.  Rejected lines are written, with file
-    name, line number and text, to ``quarantine`` (default: beside the output).
-    ``output`` must not exist; see :mod:`horizonkit.plans.publish`.
+    ``sessions-*.json`` give facts.  Rejected lines, with file name, line
+    number and text, are published in the same step under
+    ``<output>/_rejected``, which readers of the feature table skip.
+    ``output`` must not exist; a stopped run leaves no output, so a rerun
+    publishes exactly one (see :mod:`horizonkit.plans.publish`).
     """
     if storage.exists(spark, output):
         raise OutputExists(f"[PATH_ALREADY_EXISTS] {output} already exists")
-    quarantine = quarantine or output.rstrip("/") + "_rejected"
     work = storage.new_work_dir(spark, "features-job")
     parsed = _parse_deliveries(spark, delivery_folder, f"{work}/parsed")
-    rejected = lines.quarantined(parsed)
-    publish_parquet(rejected, quarantine)
     ok = parsed.where("_accepted")
     anchors = ok.where(F.col("kind") == "event").select("cid", "eventdate")
     facts = ok.where(F.col("kind") == "session").select("cid", "sessiondate", "sessionids", "pagecount", "viewcount")
-    publish_parquet(horizon_features(anchors, facts), output)
-    counts = ok.groupBy("kind").count().collect()
-    by_kind = {r["kind"]: r["count"] for r in counts}
+    publish_parquet(horizon_features(anchors, facts), output, side_tables={REJECTED: lines.quarantined(parsed)})
+    quarantine = f"{output.rstrip('/')}/{REJECTED}"
+    by_kind = {r["kind"]: r["count"] for r in ok.groupBy("kind").count().collect()}
     return FeatureJobResult(
         output=output,
         quarantine=quarantine,

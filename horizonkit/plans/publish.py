@@ -25,16 +25,32 @@ def _staging_path(target: str) -> str:
     return f"{head}/.{name}.staging-{uuid.uuid4().hex[:12]}"
 
 
-def publish_parquet(df: DataFrame, target: str, *, partition_by: tuple[str, ...] = ()) -> str:
-    """Write ``df`` as Parquet to ``target``, which must not exist yet."""
+def publish_parquet(
+    df: DataFrame,
+    target: str,
+    *,
+    partition_by: tuple[str, ...] = (),
+    side_tables: dict[str, DataFrame] | None = None,
+) -> str:
+    """Write ``df`` as Parquet to ``target``, which must not exist yet.
+
+    ``side_tables`` maps subfolder names starting with ``_`` (which Parquet
+    readers of ``target`` skip) to tables published together with ``df`` in
+    the same single move, such as a quarantine of rejected input.
+    """
     spark = df.sparkSession
     if storage.exists(spark, target):
         raise OutputExists(f"[PATH_ALREADY_EXISTS] {target} already exists")
+    for name in side_tables or {}:
+        if not name.startswith("_") or "/" in name:
+            raise ValueError(f"side table name {name!r} must start with '_' and name one subfolder")
     staging = _staging_path(target)
     w = df.write.mode("errorifexists")
     if partition_by:
         w = w.partitionBy(*partition_by)
     w.parquet(staging)
+    for name, side in (side_tables or {}).items():
+        side.write.mode("errorifexists").parquet(f"{staging}/{name}")
     try:
         storage.rename(spark, staging, target)
     except FileExistsError as exc:

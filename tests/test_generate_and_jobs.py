@@ -139,7 +139,8 @@ def test_feature_job_rerun_after_a_stop_publishes_once(spark, tmp_path):
     jobs.customer_features_job(spark, str(folder), out)
     rows = spark.read.parquet(out).collect()
     assert len(rows) == 1 and rows[0].PRE_7_ROW_COUNT == 1.0
-    assert sorted(p for p in os.listdir(tmp_path) if p.startswith("features")) == ["features", "features_rejected"]
+    assert sorted(p for p in os.listdir(tmp_path) if p.startswith("features")) == ["features"]
+    assert spark.read.parquet(out + "/_rejected").count() == 0
 
 
 def test_generated_values_are_roughly_uniform(spark):
