@@ -17,7 +17,7 @@ from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
 from horizonkit import storage
 from horizonkit.operators.features import horizon_features
-from horizonkit.plans.publish import OutputExists, publish_parquet
+from horizonkit.plans.publish import OutputExists, publish_folder, publish_parquet
 from horizonkit.sources import files, generate, lines
 
 
@@ -117,13 +117,17 @@ class SyntheticSizes:
 
 def synthetic_inputs_job(spark: SparkSession, out_folder: str, sizes: SyntheticSizes, *, seed: int) -> DataFrame:
     """Write seeded events and sessions as strict JSON-lines folders
-    ``<out>/events`` and ``<out>/sessions``; one row per dataset with its rows."""
+    ``<out>/events`` and ``<out>/sessions``, published together; one row per
+    dataset with its rows, counted from the written files."""
     if sizes.events > sizes.keys:
         raise ValueError(f"cannot draw {sizes.events} unique keys from a range of {sizes.keys}")
     ev = generate.generate_anchors(spark, sizes.events, sizes.keys, sizes.days, seed=seed)
     se = generate.generate_facts(spark, sizes.sessions, sizes.keys, sizes.days, seed=seed)
-    files.write_json_lines(ev, f"{out_folder}/events")
-    files.write_json_lines(se, f"{out_folder}/sessions")
+    publish_folder(
+        spark,
+        out_folder,
+        {"events": lambda p: files.write_json_lines(ev, p), "sessions": lambda p: files.write_json_lines(se, p)},
+    )
     counted = [
         spark.read.text(f"{out_folder}/{name}").agg(F.count(F.lit(1)).alias("rows")).select(
             F.lit(name).alias("dataset"), "rows"

@@ -1,7 +1,8 @@
 """Publishing a job's output folder exactly once.
 
-A job writes its result into a hidden staging folder beside the target and
-moves it into place only after Spark has committed every file.  A target that
+A job writes its result (or several named results) into a hidden staging
+folder beside the target and moves it into place only after Spark has
+committed every file.  A target that
 already exists is never touched: the job fails with a path-already-exists
 error.  A run that stops half way leaves only its own staging folder, so a
 rerun still ends with exactly one complete output.
@@ -10,8 +11,9 @@ rerun still ends with exactly one complete output.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from horizonkit import storage
 
@@ -56,3 +58,23 @@ def publish_parquet(
     except FileExistsError as exc:
         raise OutputExists(str(exc)) from exc
     return target
+
+
+def publish_folder(spark: SparkSession, target: str, writers: dict[str, Callable[[str], None]]) -> str:
+    """Publish several named outputs as ``<target>/<name>`` in one move.
+
+    Each writer gets the staging path of its subfolder and writes into it;
+    ``target`` appears only once every writer has finished.
+    """
+    if storage.exists(spark, target):
+        raise OutputExists(f"[PATH_ALREADY_EXISTS] {target} already exists")
+    staging = _staging_path(target)
+    for name, write in writers.items():
+        if not name or "/" in name:
+            raise ValueError(f"output name {name!r} must name one subfolder")
+        write(f"{staging}/{name}")
+    try:
+        storage.rename(spark, staging, target)
+    except FileExistsError as exc:
+        raise OutputExists(str(exc)) from exc
+    return target
