@@ -88,21 +88,24 @@ def anchor_cutoffs(anchors: DataFrame, key: str, anchor_time: str) -> DataFrame:
     )
 
 
-def _prune_facts(
-    facts: DataFrame, anchors: DataFrame, key: str, fact_time: str, anchor_time: str, max_h: int
-) -> DataFrame:
-    """Drop facts whose key has no anchor or that lie past every cutoff.
-
-    Only done when the per-key limit table is proven small enough to
-    broadcast; the check is one count of the distinct anchor keys.
-    """
-    limits = (
-        anchors.where(F.col(key).isNotNull())
+def anchor_limits(anchors: DataFrame, key: str, anchor_time: str, max_h: int) -> DataFrame:
+    """Per anchor key: the last cutoff day any of its anchors needs."""
+    return (
+        anchors.where(F.col(key).isNotNull() & F.col(anchor_time).isNotNull())
         .groupBy(key)
         .agg((F.max(F.col(anchor_time).cast("long")) + F.lit(max_h)).alias("_limit"))
     )
+
+
+def _prune_facts(facts: DataFrame, limits: DataFrame, key: str, fact_time: str) -> DataFrame | None:
+    """Facts of anchor keys up to their last cutoff, when the keys are few.
+
+    Only done when the per-key limit table is proven small enough to
+    broadcast (one count of it); otherwise ``None``, and the compact rows are
+    pruned just before the window instead.
+    """
     if limits.limit(BROADCAST_KEY_LIMIT + 1).count() > BROADCAST_KEY_LIMIT:
-        return facts
+        return None
     return (
         facts.join(F.broadcast(limits), key, "inner")
         .where(F.col(fact_time).cast("long") <= F.col("_limit"))
@@ -170,6 +173,7 @@ def _cumulative(
     horizons: Sequence[int],
     measures: Sequence[Measure],
     integer_sums: bool,
+    limits: DataFrame | None = None,
 ) -> DataFrame:
     """(key, anchor day, features...) for every distinct non-null anchor pair."""
     compact = None
@@ -178,6 +182,10 @@ def _cumulative(
         compact = t if compact is None else compact.unionByName(t, allowMissingColumns=True)
     probes = _probes(cutoffs, key, anchor_time, horizons)
     rows = probes.unionByName(compact, allowMissingColumns=True)
+    if limits is not None:
+        # The window needs the rows clustered by key anyway, so dropping keys
+        # without anchors and days past every cutoff here shares its exchange.
+        rows = rows.join(limits, key, "inner").where(F.col(_DAY) <= F.col("_limit")).drop("_limit")
     w = Window.partitionBy(key).orderBy(_DAY, _KIND).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = [
         (F.max(m.slot) if isinstance(m, Max) else F.sum(m.slot)).over(w).alias(m.slot) for m in measures
@@ -329,11 +337,20 @@ def horizon_features(
         fact_keys = facts.select(key).where(F.col(key).isNotNull()).distinct()
         anchors = anchors.join(fact_keys, key, "left_semi")
     usable = clean_facts(facts, key, fact_time)
+    late_limits = None
     if prune:
-        usable = _prune_facts(usable, anchors, key, fact_time, anchor_time, max(horizons))
+        limits = anchor_limits(anchors, key, anchor_time, max(horizons))
+        pruned = _prune_facts(usable, limits, key, fact_time)
+        if pruned is not None:
+            usable = pruned
+        elif strategy == "cumulative":
+            late_limits = limits
     cutoffs = anchor_cutoffs(anchors, key, anchor_time)
-    build = _cumulative if strategy == "cumulative" else _nested
-    table = build(usable, cutoffs, key, anchor_time, fact_time, horizons, measures, integer_sums)
+    if strategy == "cumulative":
+        table = _cumulative(usable, cutoffs, key, anchor_time, fact_time, horizons, measures, integer_sums,
+                            limits=late_limits)
+    else:
+        table = _nested(usable, cutoffs, key, anchor_time, fact_time, horizons, measures, integer_sums)
     feature_names = [m.name(r) for r in horizons for m in measures]
     if distinct_anchors:
         return table.select(*keep, *feature_names)

@@ -195,3 +195,17 @@ def test_day_numbers_from_dates_and_timestamps(spark):
     got = [tuple(r) for r in df.select(day_number("t"), day_number("t", origin="2020-12-31"),
                                        date_of_day(day_number("t")).cast("string")).collect()]
     assert got == [(18628, 1, "2021-01-01"), (None, None, None)]
+
+
+def test_pruning_before_the_window_changes_nothing(spark, sf001, odd_dir, monkeypatch):
+    from horizonkit.operators import features as hf
+
+    for folder in (sf001, odd_dir):
+        ev = spark.read.parquet(os.path.join(folder, "customer_events.parquet"))
+        se = spark.read.parquet(os.path.join(folder, "customer_sessions.parquet"))
+        broadcast = rows_of(horizon_features(ev, se))
+        unpruned = rows_of(horizon_features(ev, se, prune=False))
+        monkeypatch.setattr(hf, "BROADCAST_KEY_LIMIT", 0)
+        late = rows_of(horizon_features(ev, se))
+        monkeypatch.undo()
+        assert broadcast == unpruned == late
