@@ -20,7 +20,13 @@ strategy (default) builds exactly that:
    holds at most one fact row per day and kind, so a window partition is
    bounded by the calendar, not by the key's share of the data;
 4. keep the probes, spread the horizons into columns, and join back to the
-   anchor rows, zero-filling anchors without facts.
+   anchor rows on (key, anchor day), zero-filling anchors without facts.
+
+Facts that can never qualify (keys without anchors, days past a key's last
+cutoff) are dropped before step 1 when the anchor keys are proven few enough
+to broadcast, and otherwise just before step 3, through a join that shares
+the window's exchange.  A join on the key right after step 1 would let Spark
+cluster the step-1 aggregations by the key alone and undo the spreading.
 
 The ``nested`` strategy collects each key's compact daily records (again at
 most one per day) into an array and folds the records up to each cutoff.  It
@@ -321,7 +327,10 @@ def horizon_features(
     ``integer_sums`` returns sums as BIGINT instead of DOUBLE.
 
     ``strategy`` is ``cumulative``, ``nested`` or ``auto`` (nested only when
-    a measure is a :class:`Fold`).  Both give the same table.
+    a measure is a :class:`Fold`).  Both give the same table.  ``prune``
+    drops facts of keys without anchors and days past a key's last cutoff:
+    before compaction when the anchor keys are few enough to broadcast,
+    otherwise just before the window; it never changes the result.
     """
     measures = list(measures) if measures is not None else default_measures()
     _validate(horizons, measures)
