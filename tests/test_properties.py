@@ -42,3 +42,38 @@ def test_matches_brute_force(spark, anchors, facts):
     for strategy in ("cumulative", "nested"):
         got = Counter(tuple(r) for r in horizon_features(ev, se, horizons=HORIZONS, strategy=strategy).collect())
         assert got == want, strategy
+
+
+def brute_pairs(anchors, facts):
+    """Left pairing of anchors and facts on equal non-null key."""
+    for cid, t in anchors:
+        matched = [f for f in facts if cid is not None and f[0] == cid]
+        if not matched:
+            yield (cid, t, None)
+        for f in matched:
+            yield (cid, t, f)
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(anchors=anchors_st, facts=facts_st)
+def test_pair_summaries_match_brute_force(spark, anchors, facts):
+    from horizonkit.operators.history import horizon_buckets, horizon_totals
+
+    ev = spark.createDataFrame(anchors, "cid bigint, eventdate int")
+    se = spark.createDataFrame(facts, "cid bigint, sessiondate int, sessionids array<bigint>, pagecount int, viewcount int")
+    groups: dict = {}
+    within = []
+    for cid, t, f in brute_pairs(anchors, facts):
+        off = None if f is None or t is None or f[1] is None else f[1] - t
+        flags = (None, None) if off is None else (off <= 5, off <= 15)
+        groups.setdefault((cid, *flags), []).extend([] if f is None else [f[0]])
+        if off is not None and off <= 5:
+            within.append(f)
+    got = {(r.cid, r.within_5, r.within_15): sorted(r.matched_keys) for r in horizon_buckets(ev, se).collect()}
+    assert got == {k: sorted(v) for k, v in groups.items()}
+    t = horizon_totals(ev, se).collect()[0]
+    pages = [f[3] for f in within if f[3] is not None]
+    views = [f[4] for f in within if f[4] is not None]
+    arrays = {tuple(f[2]) for f in within if f[2] is not None}
+    assert (t.distinct_id_arrays, t.page_sum, t.view_sum) == (
+        len(arrays), sum(pages) if pages else None, sum(views) if views else None)
