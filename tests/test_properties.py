@@ -77,3 +77,22 @@ def test_pair_summaries_match_brute_force(spark, anchors, facts):
     arrays = {tuple(f[2]) for f in within if f[2] is not None}
     assert (t.distinct_id_arrays, t.page_sum, t.view_sum) == (
         len(arrays), sum(pages) if pages else None, sum(views) if views else None)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(facts=facts_st)
+def test_daily_rollup_matches_brute_force(spark, facts):
+    from horizonkit.operators.rollups import daily_rollup
+
+    se = spark.createDataFrame(facts, "cid bigint, sessiondate int, sessionids array<bigint>, pagecount int, viewcount int")
+    rows = [f for f in facts if f[0] is not None and f[1] is not None]
+    want = {}
+    for cid, day in {(f[0], f[1]) for f in rows}:
+        today = [f for f in rows if (f[0], f[1]) == (cid, day)]
+        ids = {i for f in today for i in (f[2] or []) if i is not None}
+        earlier = {i for f in rows if f[0] == cid and f[1] < day for i in (f[2] or []) if i is not None}
+        want[(cid, day)] = (len(today), sum(f[3] for f in today if f[3] is not None),
+                            sum(f[4] for f in today if f[4] is not None), len(ids), len(ids - earlier))
+    got = {(r.cid, r.sessiondate): (r.session_rows, r.page_sum, r.view_sum, r.distinct_ids, r.new_ids)
+           for r in daily_rollup(se).collect()}
+    assert got == want
