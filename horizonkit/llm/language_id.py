@@ -7,6 +7,7 @@ every two languages votes for one of them.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from itertools import combinations
@@ -59,7 +60,7 @@ def support_vector_machine(x: np.ndarray, y: np.ndarray, penalty: float = 1e-4)
     for _ in range(150):  # accelerated descent on the squared hinge loss; rows have length 1, or 2 with the bias
         short = np.maximum(0, 1 - y * (x @ ahead))
         new = ahead - 0.25 * (-2 * x.T @ (share * y * short) + penalty * ahead)
-        after = (1 + np.sqrt(1 + 4 * momentum**2)) / 2
+        after = (1 + math.sqrt(1 + 4 * momentum**2)) / 2
         ahead, w, momentum = new + (momentum - 1) / after * (new - w), new, after
     return w
 
@@ -74,8 +75,11 @@ class LanguageModel:
             self.families.setdefault(_FAMILY_OF.get(language.lower()[:2], language), []).append(language)
         family = np.array([_FAMILY_OF.get(x.lower()[:2], x) for x in languages], dtype=object)
         self.names = sorted(self.families)
-        many = len(self.names) > 1
-        self.first = [support_vector_machine(x, np.where(family == f, 1, -1).astype(np.float32)) for f in self.names] if many else []
+        self.first = [support_vector_machine(x, np.where(family == f, 1, -1).astype(np.float32)) for f in self.names[1:]]
+        if len(self.names) == 2:
+            self.first.insert(0, -self.first[0])
+        elif self.first:
+            self.first.insert(0, support_vector_machine(x, np.where(family == self.names[0], 1, -1).astype(np.float32)))
         self.pairs = {}
         for members in self.families.values():
             for a, b in combinations(members, 2):

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from horizonkit.llm.hashed_words import encoded, words
-from horizonkit.llm.tables import ddl, with_columns
+from horizonkit.llm.tables import ddl, kept, with_columns
 
 #: Labelled rows that the voters and the classifier are fitted on, chosen by hash.
 SAMPLE_ROWS = 8_000
@@ -59,10 +59,12 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _mined(sample: DataFrame, n_toxic: int, n_clean: int) -> np.ndarray:
     """Terms that mark toxic rows more surely than chance would have any term do."""
     counts = sample.mapInArrow(_counted, "term bigint, toxic bigint, clean bigint").groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    counts = kept(counts, "terms")
+    least = max(10.0, float(np.log(max(1, counts.count()))) + 1)  # so that of all terms hardly one gets there by chance
     rate = (n_toxic + 1) / (n_toxic + n_clean + 2)
     share = F.col("toxic") / (F.col("toxic") + F.col("clean"))
     surprise = F.col("toxic") * F.log(share / rate) + F.col("clean") * F.log(F.greatest(1 - share, F.lit(1e-9)) / (1 - rate))
-    many = counts.where("toxic >= 3").withColumn("surprise", surprise).where(share > 0.8).where("surprise > 10")
+    many = counts.where("toxic >= 3").withColumn("surprise", surprise).where(share > 0.8).where(F.col("surprise") > least)
     rows = many.orderBy(F.desc("surprise"), "term").limit(TERMS).collect()
     return np.array([r["term"] for r in rows], dtype=np.int64).view(np.uint64)
 
