@@ -296,7 +296,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, re
     members = kept(sets.select("set_key", "first", "n_rows", "n_ngrams").join(groups.withColumnRenamed("node", "set_key"), "set_key"), "members")
     sizes = members.groupBy("root").agg(F.greatest(F.ceil(F.count("*") / BUCKET), F.ceil(F.sum("n_ngrams") / BLOCK_NGRAMS)).cast("int").alias("blocks"))
     members = members.join(sizes, "root").select("set_key", "n_rows", "root", "blocks", F.col("first.doc_id").alias("member_id"), F.col("first.text_key").alias("member_key"))
-    found = docs.join(members, docs["doc_id"].eqNullSafe(members["member_id"]) & (docs["text_key"] == members["member_key"]))
+    # members grow with the corpus, so the join is planned for two large sides at every size
+    found = docs.join(members.hint("merge"), docs["doc_id"].eqNullSafe(members["member_id"]) & (docs["text_key"] == members["member_key"]))
     found = found.select("set_key", "n_rows", "root", "blocks", "text")
     found = found.mapInPandas(_with_ngrams(width), "set_key binary, n_rows bigint, root binary, blocks int, ngrams binary")
     mine = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
