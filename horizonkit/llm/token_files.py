@@ -38,7 +38,7 @@ COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 BITS = 60 // COUNTS
 BLOCK_IDS = 1 << 16
 #: Distinct pieces of text whose ids a worker remembers.
-REMEMBERED = 600_000
+REMEMBERED = 1_500_000
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -46,16 +46,23 @@ def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     n = len(ids)
     if not n:
         return np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.uint32)
-    padded = np.concatenate((ids.astype(np.uint64), np.zeros(60, dtype=np.uint64)))
-    least, choice = np.full(n, np.inf, dtype=np.float32), np.zeros(n, dtype=np.uint8)
-    for selector, (count, bits) in enumerate(zip(COUNTS, BITS)):
-        over = padded >= np.uint64((1 << int(bits)) - 1)
-        if over[:n].mean() > 0.9 and bits < 20:
-            continue
-        escaped = np.concatenate(([0], np.cumsum(over, dtype=np.int32)))
-        cost = (64 + 32 * (escaped[count : count + n] - escaped[:n])).astype(np.float32) / np.float32(count)
-        better = cost <= least
-        least[better], choice[better] = cost[better], selector
+    padded = np.concatenate((ids.astype(np.uint32), np.zeros(60, dtype=np.uint32)))
+    largest, best = int(padded.max()), np.full(n, 2**31 - 1, dtype=np.int32)
+    for selector, (count, bits) in enumerate(zip(COUNTS.tolist(), BITS.tolist())):
+        over = padded >= min((1 << bits) - 1, 2**32 - 1) if largest >= (1 << bits) - 1 else np.zeros(len(padded), dtype=bool)
+        if bits < 20 and np.count_nonzero(over) > 0.9 * n:
+            continue  # hardly an id fits
+        escaped = np.zeros(len(padded) + 1, dtype=np.int32)
+        np.cumsum(over, out=escaped[1:])
+        # bits per id, scaled, with the selector in the last 4 bits
+        cost = escaped[count : count + n] - escaped[:n]
+        cost *= (32 << 14) // count * 16
+        cost += (64 << 14) // count * 16 + selector
+        np.minimum(best, cost, out=best)
+        if largest < (1 << bits) - 1:
+            break  # all ids fit, so wider places only take more space
+    choice = best & 15
+    padded = padded.astype(np.uint64)
     steps, starts, at = COUNTS[choice].tolist(), [], 0
     while at < n:
         starts.append(at)
@@ -105,16 +112,25 @@ class _Pieces(dict):
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.begins = np.zeros(max(vocabulary.values()) + 1, dtype=bool)  # ids whose first byte is a space
+        self.begins[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
 
     def encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
 
-    def learn(self, texts: list[list[str]]) -> None:
-        if len(self) > REMEMBERED:
-            self.clear()
-        new = list({piece for pieces in texts for piece in pieces[1:]} - self.keys())
-        self.update(zip(new, self.encode([f" {piece}" for piece in new])))
+    def learn(self, new: set[str]) -> None:
+        """Encodes new pieces, many in one text, which is cut again at ids that begin with a space."""
+        spaced = [piece for piece in new if " " in piece]
+        self.update(zip(spaced, self.encode([f" {piece}" for piece in spaced])))
+        plain = list(new.difference(spaced))
+        for i in range(0, len(plain), 1000):
+            some = plain[i : i + 1000]
+            ids = np.array(self.tokenizer.encode(" " + " ".join(some), add_special_tokens=False).ids, dtype="<u4")
+            cuts = [*(np.flatnonzero(self.begins[ids]) * 4).tolist(), len(ids) * 4]
+            held = ids.tobytes()
+            self.update(zip(some, [held[a:b] for a, b in zip(cuts[:-1], cuts[1:])], strict=True))
 
 
 @cache
@@ -140,10 +156,16 @@ def _cut(text: str) -> list[str]:
 def encoded_texts(texts: list[str], path: str) -> list[bytes]:
     """Little-endian 32-bit ids of each text."""
     known = _pieces(path)
+    if len(known) > REMEMBERED:
+        known.clear()
     cut = [_cut(text) for text in texts]
-    known.learn(cut)
-    first = known.encode([pieces[0] for pieces in cut])
-    return [start + b"".join(map(known.__getitem__, pieces[1:])) for start, pieces in zip(first, cut)]
+    first = known.encode([pieces.pop(0) for pieces in cut])
+    found = [list(map(known.get, pieces)) for pieces in cut]
+    partly = [i for i, ids in enumerate(found) if None in ids]
+    known.learn({piece for i in partly for piece, ids in zip(cut[i], found[i]) if ids is None})
+    for i in partly:
+        found[i] = [ids or known[piece] for piece, ids in zip(cut[i], found[i])]
+    return [start + b"".join(ids) for start, ids in zip(first, found)]
 
 
 _FORMAT = pa.schema([
