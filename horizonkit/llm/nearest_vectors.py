@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from horizonkit.llm.tables import ddl, kept, with_columns
@@ -34,7 +34,7 @@ class KMeansTree:
     """Centres of nested clusters; ``children[i]`` are the nodes under node i, none for a leaf."""
 
     def __init__(self, sample: np.ndarray, seed: int = 5) -> None:
-        self.centres, self.children = [sample.mean(axis=0) if len(sample) else np.zeros(0)], [[]]
+        self.centres, self.children = [sample.mean(axis=0) if len(sample) else np.zeros(sample.shape[1])], [[]]
         rng, todo = np.random.default_rng(seed), [(0, sample, DEPTH)]
         while todo:
             node, points, depth = todo.pop()
@@ -182,7 +182,7 @@ def _searched(count: int):
     return run
 
 
-def nearest_vectors(vectors: DataFrame, is_query, count: int = 20, recall: float = 0.97) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, is_query: Column | str, count: int = 20, recall: float = 0.97) -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's nearest other rows, nearest first.
 
     ``vectors`` needs ``vec_id`` and ``embedding``; ``is_query`` is a condition
@@ -207,7 +207,7 @@ def nearest_vectors(vectors: DataFrame, is_query, count: int = 20, recall: float
     groups = kept(groups, "distinct-vectors")
 
     sample = groups.orderBy(F.xxhash64("key")).limit(SAMPLE_ROWS).select("vector").collect()
-    tree = KMeansTree(np.array([r["vector"] for r in sample], dtype=np.float64).reshape(len(sample), -1))
+    tree = KMeansTree(np.array([r["vector"] for r in sample] or np.zeros((0, 1)), dtype=np.float64))
     shared = session.sparkContext.broadcast(tree)
     index = kept(groups.mapInArrow(_indexed(shared), f"{ddl(groups)}, leaf int"), "leaves")
     visits = _calibrated(index, tree, shared, count, recall)
