@@ -39,7 +39,7 @@ class Measure:
     @property
     def slot(self) -> str:
         """Internal column name of this measure's daily and running value."""
-        return "_m_" + "".join(ch if ch.isalnum() else "_" for ch in self.template)
+        return "_m_" + "".join(ch if ch.isalnum() else f"_{ord(ch):x}_" for ch in self.template)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -152,3 +152,31 @@ def max_fold(column: str, template: str) -> Fold:
         finish=lambda acc: F.coalesce(acc, F.lit(0.0)),
         fields=(column,),
     )
+
+
+def mean_fold(column: str, template: str) -> Fold:
+    """Mean of the non-null values of ``column`` (0.0 if none); the running value is a sum and a count."""
+    return Fold(
+        template=template,
+        zero=F.struct(F.lit(0.0).alias("total"), F.lit(0).cast("long").alias("n")),
+        step=lambda acc, row: F.struct(
+            (acc["total"] + F.coalesce(row[column].cast("double"), F.lit(0.0))).alias("total"),
+            (acc["n"] + row[column].isNotNull().cast("long")).alias("n"),
+        ),
+        merge=lambda a, b: F.struct((a["total"] + b["total"]).alias("total"), (a["n"] + b["n"]).alias("n")),
+        finish=lambda acc: F.when(acc["n"] > 0, acc["total"] / acc["n"]).otherwise(F.lit(0.0)),
+        fields=(column,),
+    )
+
+
+def element_set_fold(column: str, template: str, element: str = "bigint") -> Fold:
+    """All distinct non-null elements of an array column, ascending; the running value is their array."""
+    empty = F.array().cast(f"array<{element}>")
+    return Fold(
+        template=template,
+        zero=empty,
+        step=lambda acc, row: F.array_union(acc, F.coalesce(F.array_compact(row[column]), empty)),
+        merge=F.array_union,
+        finish=F.sort_array,
+        fields=(column,),
+    )

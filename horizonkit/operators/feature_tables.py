@@ -17,8 +17,6 @@ from pyspark.sql import functions as F
 from horizonkit.functions.measures import DEFAULT_TEMPLATES, Measure, measure_for_template
 from horizonkit.operators.features import horizon_features
 
-# Largest spec table accepted when building a plan from it.
-MAX_SPEC_ROWS = 10_000
 # Named specs come first in this order; others follow by name.
 DEFAULT_SPEC_ORDER = ("default", "short")
 
@@ -45,9 +43,7 @@ def read_spec(specs: DataFrame, names: Sequence[str] | None = None) -> list[Spec
     table = specs.select("spec", "horizon_days", "template").distinct()
     if names is not None:
         table = table.where(F.col("spec").isin(list(names)))
-    rows = table.limit(MAX_SPEC_ROWS + 1).collect()
-    if len(rows) > MAX_SPEC_ROWS:
-        raise ValueError(f"spec table has more than {MAX_SPEC_ROWS} rows")
+    rows = table.collect()
     spec_order = list(names) if names is not None else list(DEFAULT_SPEC_ORDER)
     template_order = list(DEFAULT_TEMPLATES)
 

@@ -51,9 +51,6 @@ from horizonkit.functions.measures import (
     default_measures,
 )
 
-# Distinct anchor keys below this count are broadcast to prune facts before the
-# heavy compaction; above it the facts are compacted unpruned.
-BROADCAST_KEY_LIMIT = 1_000_000
 # Fan-in of the middle level of the fold tree (see _fold_days).
 FOLD_FAN_IN = 256
 
@@ -103,22 +100,6 @@ def anchor_limits(anchors: DataFrame, key: str, anchor_time: str, max_h: int) ->
     )
 
 
-def _prune_facts(facts: DataFrame, limits: DataFrame, key: str, fact_time: str) -> DataFrame | None:
-    """Facts of anchor keys up to their last cutoff, when the keys are few.
-
-    Only done when the per-key limit table is proven small enough to
-    broadcast (one count of it); otherwise ``None``, and the compact rows are
-    pruned just before the window instead.
-    """
-    if limits.limit(BROADCAST_KEY_LIMIT + 1).count() > BROADCAST_KEY_LIMIT:
-        return None
-    return (
-        facts.join(F.broadcast(limits), key, "inner")
-        .where(F.col(fact_time).cast("long") <= F.col("_limit"))
-        .drop("_limit")
-    )
-
-
 def _compact(facts: DataFrame, key: str, fact_time: str, measures: Sequence[Measure]) -> list[DataFrame]:
     """Compact facts to (key, day, slot...) rows; one table per aggregation."""
     day = F.col(fact_time).cast("long").alias(_DAY)
@@ -167,6 +148,8 @@ def _probes(cutoffs: DataFrame, key: str, anchor_time: str, horizons: Sequence[i
 def _finish(m: Measure, v: Column, integer_sums: bool) -> Column:
     if isinstance(m, Sum) and integer_sums:
         return F.coalesce(v.cast("long"), F.lit(0).cast("long"))
+    if isinstance(m, Fold):
+        return v  # a caller's fold has the type that its finish gives
     return F.coalesce(v.cast("double"), F.lit(0.0))
 
 
@@ -328,9 +311,9 @@ def horizon_features(
 
     ``strategy`` is ``cumulative``, ``nested`` or ``auto`` (nested only when
     a measure is a :class:`Fold`).  Both give the same table.  ``prune``
-    drops facts of keys without anchors and days past a key's last cutoff:
-    before compaction when the anchor keys are few enough to broadcast,
-    otherwise just before the window; it never changes the result.
+    drops compact rows of keys without anchors and days past a key's last
+    cutoff just before the window of the cumulative strategy; it never changes
+    the result.  Building the plan starts no Spark job.
     """
     measures = list(measures) if measures is not None else default_measures()
     _validate(horizons, measures)
@@ -342,25 +325,19 @@ def horizon_features(
         raise ValueError("caller-defined folds need strategy='nested'")
     keep = list(keep) if keep is not None else [key, anchor_time]
 
-    if matched_only:
-        fact_keys = facts.select(key).where(F.col(key).isNotNull()).distinct()
-        anchors = anchors.join(fact_keys, key, "left_semi")
     usable = clean_facts(facts, key, fact_time)
-    late_limits = None
-    if prune:
-        limits = anchor_limits(anchors, key, anchor_time, max(horizons))
-        pruned = _prune_facts(usable, limits, key, fact_time)
-        if pruned is not None:
-            usable = pruned
-        elif strategy == "cumulative":
-            late_limits = limits
+    limits = anchor_limits(anchors, key, anchor_time, max(horizons)) if prune and strategy == "cumulative" else None
     cutoffs = anchor_cutoffs(anchors, key, anchor_time)
     if strategy == "cumulative":
         table = _cumulative(usable, cutoffs, key, anchor_time, fact_time, horizons, measures, integer_sums,
-                            limits=late_limits)
+                            limits=limits)
     else:
         table = _nested(usable, cutoffs, key, anchor_time, fact_time, horizons, measures, integer_sums)
     feature_names = [m.name(r) for r in horizons for m in measures]
+    if matched_only:  # the keys alone decide, so the features are joined only with what is kept
+        fact_keys = facts.select(key).where(F.col(key).isNotNull()).distinct()
+        anchors = anchors.join(fact_keys, key, "left_semi")
+        table = table.join(fact_keys, key, "left_semi") if distinct_anchors else table
     if distinct_anchors:
         return table.select(*keep, *feature_names)
     joined = anchors.select(*dict.fromkeys([*keep, key, anchor_time])).join(table, [key, anchor_time], "left")
@@ -369,6 +346,7 @@ def horizon_features(
     for r in horizons:
         for m in measures:
             z = zero_long if (isinstance(m, Sum) and integer_sums) else F.lit(0.0)
+            z = m.finished(m.zero) if isinstance(m, Fold) else z
             out.append(F.coalesce(F.col(m.name(r)), z).alias(m.name(r)))
     return joined.select(*keep, *out)
 

@@ -14,7 +14,9 @@ from horizonkit.functions.measures import (
     DistinctElements,
     RowCount,
     Sum,
+    element_set_fold,
     max_fold,
+    mean_fold,
 )
 from horizonkit.operators import approx, feature_tables, history
 from horizonkit.operators.features import feature_columns
@@ -82,6 +84,18 @@ def horizon_custom_fold(spark: SparkSession, folder: str) -> DataFrame:
     return _features(anchors, facts, measures=[fold], horizons=DEFAULT_HORIZONS)
 
 
+def horizon_features_fold_mean(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean page count up to each default horizon, as a fold with a two-field running value."""
+    anchors, facts = _inputs(spark, folder)
+    return _features(anchors, facts, measures=[mean_fold("pagecount", "PRE_%_MEAN_PAGE_COUNT")])
+
+
+def horizon_session_id_sets(spark: SparkSession, folder: str) -> DataFrame:
+    """The session ids themselves up to each default horizon, as a fold that unites arrays."""
+    anchors, facts = _inputs(spark, folder)
+    return _features(anchors, facts, measures=[element_set_fold("sessionids", "PRE_%_session_ids")])
+
+
 def feature_map(spark: SparkSession, folder: str) -> DataFrame:
     """The 24 default features per customer event row as one name-to-value map."""
     anchors, facts = _inputs(spark, folder)

@@ -6,10 +6,10 @@ Jobs that write take a fresh folder under the session's checkpoint folder.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from horizonkit import storage
 from horizonkit.plans import catalog, jobs
@@ -54,9 +54,22 @@ def parquet_binary_as_string(spark: SparkSession, folder: str) -> DataFrame:
     return files.read_parquet(spark, catalog.table_path(folder, catalog.KV_BIN_TABLE), schema="id string, data string")
 
 
-def parquet_merge_schema(spark: SparkSession, folder: str) -> DataFrame:
-    """String-id records of two writers read as one table with the union of their columns."""
+def parquet_merge_schema(spark: SparkSession, folder: str, conflicts: str | None = None) -> DataFrame:
+    """String-id records of two writers read as one table with the union of their columns.
+
+    The same read with the binary-id records must not coerce their ids; the
+    conflict that it reports is written to ``conflicts`` (by default a fresh
+    folder), one row with the refused path and the reason.
+    """
     paths = [catalog.table_path(folder, catalog.KV_TABLE), catalog.table_path(folder, catalog.KV_V2_TABLE)]
+    refused = catalog.table_path(folder, catalog.KV_BIN_TABLE)
+    try:
+        files.read_parquet(spark, [*paths, refused], merge_schema=True)
+        found = []
+    except files.SchemaMergeConflict as conflict:
+        found = [(refused, str(conflict))]
+    report = spark.createDataFrame(found, "path string, conflict string")
+    report.write.parquet(conflicts or storage.new_work_dir(spark, "schema-conflicts"))
     return files.read_parquet(spark, paths, merge_schema=True).select("id", "data", "note")
 
 
@@ -84,28 +97,16 @@ def sessions_monthly_export(spark: SparkSession, folder: str) -> DataFrame:
 
 def generate_anchors(spark: SparkSession, folder: str) -> DataFrame:
     """Seeded synthetic anchors, as many as the customer events table holds."""
-    m = catalog.anchors(spark, folder).count()
-    s = m / generate.ANCHORS_AT_SCALE_1
-    return generate.generate_anchors(
-        spark,
-        math.ceil(generate.ANCHORS_AT_SCALE_1 * s),
-        math.ceil(generate.KEYS_AT_SCALE_1 * s),
-        generate.DAY_RANGE,
-        seed=DEFAULT_SEED,
-    )
+    n = catalog.anchors(spark, folder).count()
+    keys = max(1, generate.scaled(generate.KEYS_AT_SCALE_1, n, generate.ANCHORS_AT_SCALE_1))
+    return generate.generate_anchors(spark, n, keys, generate.DAY_RANGE, seed=DEFAULT_SEED)
 
 
 def generate_facts(spark: SparkSession, folder: str) -> DataFrame:
     """Seeded synthetic session rows, as many as the customer sessions table holds."""
-    m = catalog.facts(spark, folder).count()
-    s = m / generate.FACTS_AT_SCALE_1
-    return generate.generate_facts(
-        spark,
-        math.ceil(generate.FACTS_AT_SCALE_1 * s),
-        math.ceil(generate.KEYS_AT_SCALE_1 * s),
-        generate.DAY_RANGE,
-        seed=DEFAULT_SEED,
-    )
+    n = catalog.facts(spark, folder).count()
+    keys = max(1, generate.scaled(generate.KEYS_AT_SCALE_1, n, generate.FACTS_AT_SCALE_1))
+    return generate.generate_facts(spark, n, keys, generate.DAY_RANGE, seed=DEFAULT_SEED)
 
 
 def synthetic_inputs_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -115,21 +116,36 @@ def synthetic_inputs_job(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.synthetic_inputs_job(spark, out, sizes, seed=DEFAULT_SEED)
 
 
-def kv_dataset_inspection_job(spark: SparkSession, folder: str) -> DataFrame:
-    """The id/data records appended to a new Parquet folder; that folder's schema rows."""
+def kv_dataset_inspection_job(spark: SparkSession, folder: str, listing: str | None = None) -> DataFrame:
+    """The id/data records appended to a new Parquet folder; that folder's schema rows.
+
+    The folder's data files and their sizes are written to ``listing`` (by
+    default a fresh folder).
+    """
     kv = catalog.read_table(spark, folder, catalog.KV_TABLE)
-    schema, _ = jobs.kv_dataset_inspection_job(spark, kv, storage.new_work_dir(spark, "kv-dataset"))
+    schema, inventory = jobs.kv_dataset_inspection_job(spark, kv, storage.new_work_dir(spark, "kv-dataset"))
+    files.write_parquet(inventory, listing or storage.new_work_dir(spark, "kv-files"))
     return schema
 
 
-def parse_event_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted delivered event lines as typed anchor rows."""
-    return lines.parse_event_lines(catalog.raw_lines(spark, folder))
+def _parsed(spark: SparkSession, folder: str, prefix: str, schema: StructType, quarantine: str | None) -> DataFrame:
+    """Accepted lines of one kind of file; the lines are parsed once and rejected ones written out."""
+    raw = catalog.raw_lines(spark, folder).where(F.col("file_name").startswith(prefix))
+    staged = storage.new_work_dir(spark, "parsed-lines")
+    files.write_parquet(lines.parse_lines(raw, schema), staged)
+    parsed = spark.read.parquet(staged)
+    files.write_parquet(lines.quarantined(parsed), quarantine or storage.new_work_dir(spark, "rejected-lines"))
+    return lines.accepted(parsed, schema)
+
+
+def parse_event_lines(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Accepted delivered event lines as typed anchor rows; the rejected ones go to ``quarantine``."""
+    return _parsed(spark, folder, lines.EVENT_PREFIX, lines.EVENT_SCHEMA, quarantine)
 
 
-def parse_session_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Accepted delivered session lines as typed fact rows."""
-    return lines.parse_session_lines(catalog.raw_lines(spark, folder))
+def parse_session_lines(spark: SparkSession, folder: str, quarantine: str | None = None) -> DataFrame:
+    """Accepted delivered session lines as typed fact rows; the rejected ones go to ``quarantine``."""
+    return _parsed(spark, folder, lines.SESSION_PREFIX, lines.SESSION_SCHEMA, quarantine)
 
 
 def rejected_lines_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,6 @@ lineage of the parse before the heavy feature work.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,12 +35,14 @@ class FeatureJobResult:
 
 def _parse_deliveries(spark: SparkSession, delivery_folder: str, staging: str) -> DataFrame:
     """Parse every delivered line once into a staging table with a kind column."""
-    numbered = lines.read_numbered_lines(spark, delivery_folder, glob="*.json")
+    numbered = lines.read_numbered_lines(spark, delivery_folder)
     is_event = F.col("file_name").startswith(lines.EVENT_PREFIX)
     is_session = F.col("file_name").startswith(lines.SESSION_PREFIX)
     ev = lines.parse_lines(numbered.where(is_event), lines.EVENT_SCHEMA).withColumn("kind", F.lit("event"))
     se = lines.parse_lines(numbered.where(is_session), lines.SESSION_SCHEMA).withColumn("kind", F.lit("session"))
-    ev.unionByName(se, allowMissingColumns=True).write.mode("errorifexists").parquet(staging)
+    other = numbered.where(~is_event & ~is_session).dropDuplicates(list(lines.KEYS))
+    other = other.select(*lines.KEYS, "line", F.lit(False).alias("_accepted"), F.lit("unknown").alias("kind"))
+    ev.unionByName(se, allowMissingColumns=True).unionByName(other, allowMissingColumns=True).write.mode("errorifexists").parquet(staging)
     return spark.read.parquet(staging)
 
 
@@ -49,8 +50,9 @@ def customer_features_job(spark: SparkSession, delivery_folder: str, output: str
     """Read delivered event and session JSON-lines files, compute the 24 default
     features per accepted event line and publish them as Parquet at ``output``.
 
-    Files named ``events-*.json`` give anchors (cid, eventdate) and
-    ``sessions-*.json`` give facts.  Rejected lines, with file name, line
+    Files whose names begin with ``events-`` give anchors (cid, eventdate) and
+    ``sessions-`` give facts; every line of a file with another name is
+    rejected.  Rejected lines, with file name, line
     number and text, are published in the same step under
     ``<output>/_rejected``, which readers of the feature table skip.
     ``output`` must not exist; a stopped run leaves no output, so a rerun
@@ -106,11 +108,10 @@ class SyntheticSizes:
     @classmethod
     def scaled_to(cls, fact_rows: int, days: int = generate.DAY_RANGE) -> SyntheticSizes:
         """Sizes of the standard synthetic workload scaled so that sessions equal ``fact_rows``."""
-        s = fact_rows / generate.FACTS_AT_SCALE_1
         return cls(
-            events=math.ceil(generate.ANCHORS_AT_SCALE_1 * s),
-            sessions=math.ceil(generate.FACTS_AT_SCALE_1 * s),
-            keys=math.ceil(generate.KEYS_AT_SCALE_1 * s),
+            events=generate.scaled(generate.ANCHORS_AT_SCALE_1, fact_rows, generate.FACTS_AT_SCALE_1),
+            sessions=fact_rows,
+            keys=max(1, generate.scaled(generate.KEYS_AT_SCALE_1, fact_rows, generate.FACTS_AT_SCALE_1)),
             days=days,
         )
 

@@ -86,11 +86,6 @@ def read_parquet(
         raise
 
 
-def binary_as_string(df: DataFrame, column: str = "id") -> DataFrame:
-    """Replace a binary column by its UTF-8 decoding; null stays null."""
-    return df.withColumn(column, F.col(column).cast("string"))
-
-
 def file_inventory(spark: SparkSession, path: str) -> DataFrame:
     """Data files under ``path`` and its subfolders: absolute path and size in bytes.
 
@@ -119,11 +114,11 @@ def month_of_day(day) -> F.Column:
 def export_by_month(df: DataFrame, path: str, *, day: str = "sessiondate", name: str = "month") -> None:
     """Write all rows under one ``<name>=YYYY-MM`` subfolder per calendar month of ``day``.
 
-    Each task writes one file per month it holds; no month is gathered into a
-    single task.  Rows with a null day go to Spark's default partition and
+    Rows are rebalanced by month before the write: a month with few rows becomes
+    one file, and a large one is split over several tasks.  Rows with a null day go to Spark's default partition and
     read back with a null month.
     """
-    df.withColumn(name, month_of_day(F.col(day))).write.mode("errorifexists").partitionBy(name).parquet(path)
+    df.withColumn(name, month_of_day(F.col(day))).hint("rebalance", F.col(name)).write.mode("errorifexists").partitionBy(name).parquet(path)
 
 
 def read_by_month(spark: SparkSession, path: str, schema: StructType, *, name: str = "month") -> DataFrame:

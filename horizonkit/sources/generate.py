@@ -11,7 +11,6 @@ first ``n`` keys spread evenly over ``1..K``.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,25 +26,6 @@ COUNT_RANGE = 1_000
 ROWS_PER_PARTITION = 1_000_000
 
 
-@dataclass(frozen=True)
-class Sizes:
-    anchors: int
-    facts: int
-    keys: int
-    days: int = DAY_RANGE
-
-    @classmethod
-    def for_scale(cls, scale: float, days: int = DAY_RANGE) -> Sizes:
-        if scale <= 0:
-            raise ValueError("scale must be positive")
-        return cls(
-            anchors=math.ceil(ANCHORS_AT_SCALE_1 * scale),
-            facts=math.ceil(FACTS_AT_SCALE_1 * scale),
-            keys=math.ceil(KEYS_AT_SCALE_1 * scale),
-            days=days,
-        )
-
-
 def _draw(seed: int, field: str, *parts: Column, modulus: int) -> Column:
     """1 + (hash(seed, field, parts) mod modulus), as a bigint."""
     h = F.xxhash64(F.lit(int(seed)), F.lit(field), *parts)
@@ -53,6 +33,8 @@ def _draw(seed: int, field: str, *parts: Column, modulus: int) -> Column:
 
 
 def _coprime_step(k: int, seed: int) -> int:
+    if k == 1:
+        return 1
     a = max(1, int(k * 0.6180339887498949) + (seed % 7919))
     a %= k
     while a == 0 or math.gcd(a, k) != 1:
@@ -60,6 +42,11 @@ def _coprime_step(k: int, seed: int) -> int:
     return a
 
 
+def scaled(size_at_scale_1: int, rows: int, rows_at_scale_1: int) -> int:
+    """``size_at_scale_1`` scaled as ``rows`` is to ``rows_at_scale_1``, rounded up, in whole numbers."""
+    return -(-size_at_scale_1 * rows // rows_at_scale_1)
+
+
 def _partitions(n: int) -> int:
     return max(1, math.ceil(n / ROWS_PER_PARTITION))
 

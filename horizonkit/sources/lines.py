@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from horizonkit.functions.text import strip_white_space
+from horizonkit.storage import new_work_dir
 
 # Typed fields of the two kinds of delivered file.
 EVENT_SCHEMA = StructType([StructField("cid", LongType()), StructField("eventdate", LongType())])
@@ -37,7 +38,7 @@ KEYS = ("file_name", "line_no")
 
 
 def _parse_options() -> dict[str, str]:
-    return {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BAD, "allowSingleQuotes": "true"}
+    return {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BAD, "allowSingleQuotes": "true", "allowNonNumericNumbers": "false"}
 
 
 def parsed_column(line: F.Column, schema: StructType) -> tuple[F.Column, F.Column]:
@@ -45,11 +46,14 @@ def parsed_column(line: F.Column, schema: StructType) -> tuple[F.Column, F.Colum
     text = strip_white_space(line)
     full = StructType([*schema.fields, StructField(_BAD, StringType())])
     parsed = F.from_json(text, full, _parse_options())
+    # a second value after the object would make the list longer, or the list unreadable
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false"})) == 2
     ok = (
         parsed.isNotNull()
         & parsed[_BAD].isNull()
         & text.startswith("{")
         & text.endswith("}")
+        & alone
     )
     return parsed, F.coalesce(ok, F.lit(False))
 
@@ -118,9 +122,9 @@ def read_numbered_lines(spark: SparkSession, path: str, *, glob: str | None = No
     ``line_no`` is the 1-based position of the line in its file, found
     without reading any file in one task: each input split counts its lines,
     the per-split counts are summed per file in split order, and a line's
-    number is its split's offset plus its position within the split.  The
-    per-split table has one row per input split; Spark broadcasts it to the
-    line scan when it is small and otherwise joins on (file, split).
+    number is its split's offset plus its position within the split.  The lines
+    are staged with their splits first, so that counts and positions come from
+    one scan even if the cluster, and with it the splits, change meanwhile.
     """
     reader = spark.read.option("recursiveFileLookup", True)
     if glob:
@@ -132,6 +136,9 @@ def read_numbered_lines(spark: SparkSession, path: str, *, glob: str | None = No
         F.monotonically_increasing_id().alias("_pos"),
         F.col("value").alias("line"),
     )
+    staged = new_work_dir(spark, "numbered-lines")
+    raw.write.parquet(staged)
+    raw = spark.read.parquet(staged)
     splits = raw.groupBy("_path", "_block").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     before = Window.partitionBy("_path").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from horizonkit.functions.measures import DistinctElements, Max, RowCount, Sum, max_fold
+from horizonkit.functions.measures import DistinctElements, Max, RowCount, Sum, element_set_fold, max_fold, mean_fold
 from horizonkit.operators.features import feature_columns, horizon_features
 from horizonkit.plans import feature_jobs, reference_sql
 
@@ -15,18 +15,18 @@ from conftest import assert_same_as_sql, rows_of
 
 H = (7, 28, 61, 92, 182, 365)
 
-GOLDEN_EVENTS = [(8, 10), (9, 20), (10, 30), (11, 40)]
+GOLDEN_EVENTS = [(21, 100), (22, 500), (23, 40), (24, 7)]
+# facts on the last day of a horizon, so that every horizon of customer 21 to 23 tells something
 GOLDEN_SESSIONS = [
-    (8, 10, [1, 2, 3], 5, 6),
-    (8, 20, [2, 3, 4, 2], 15, 16),
-    (8, 30, [1, 2, 3, 4, 5, 6], 10, 10),
-    (9, 10, [1, 2], 5, 5),
-    (10, 11, [1], 1, 1),
-    (10, 12, [2], 1, 1),
-    (10, 13, [3], 1, 1),
-    (10, 14, [4], 1, 1),
-    (10, 15, [5], 1, 1),
-    (1, 10, [1], 1, 1),
+    (21, 60, [5, 5, 9], 3, 40),
+    (21, 107, [9, 12], 20, 1),
+    (21, 128, [31], 100, 2),
+    (21, 161, [5, 31, 77], 7, 300),
+    (21, 466, [99], 1, 1),
+    (22, 682, [1, 2], 4, 4),
+    (23, 132, [3], 6, 9),
+    (23, 405, [4, 3], 11, 2),
+    (25, 1, [8], 1, 1),
 ]
 FACT_DDL = "cid int, sessiondate int, sessionids array<int>, pagecount int, viewcount int"
 
@@ -52,17 +52,17 @@ def test_golden_tables(golden, strategy):
     out = horizon_features(ev, se, strategy=strategy)
     assert out.columns == ["cid", "eventdate", *feature_columns()]
     got = {r[0]: tuple(r[2:]) for r in out.collect()}
-    assert got[8] == _expected(lambda r: (3, 5, 6, 1) if r == 7 else (6, 30, 32, 3))
-    assert got[9] == _expected(lambda r: (2, 5, 5, 1))
-    assert got[10] == _expected(lambda r: (5, 5, 5, 5))
-    assert got[11] == _expected(lambda r: (0, 0, 0, 0))
-    assert set(got) == {8, 9, 10, 11}
+    assert got[21] == _expected(lambda r: {7: (3, 23, 41, 2), 28: (4, 123, 43, 3)}.get(r, (5, 130, 343, 4)))
+    assert got[22] == _expected(lambda r: (2, 4, 4, 1) if r >= 182 else (0, 0, 0, 0))
+    assert got[23] == _expected(lambda r: (0, 0, 0, 0) if r < 92 else (2, 17, 11, 2) if r == 365 else (1, 6, 9, 1))
+    assert got[24] == _expected(lambda r: (0, 0, 0, 0))
+    assert set(got) == {21, 22, 23, 24}
 
 
 def test_matched_only_drops_keys_without_facts(golden):
     ev, se = golden
     out = horizon_features(ev, se, matched_only=True, integer_sums=True)
-    assert sorted(r.cid for r in out.collect()) == [8, 9, 10]
+    assert sorted(r.cid for r in out.collect()) == [21, 22, 23]
     assert dict(out.dtypes)["PRE_7_PAGE_COUNT"] == "bigint"
 
 
@@ -124,7 +124,7 @@ def test_max_measure_and_fold_agree(golden):
     b = horizon_features(ev, se, measures=[max_fold("pagecount", "PRE_%_MAX")])
     assert rows_of(a) == rows_of(b)
     got = {r.cid: r.PRE_7_MAX for r in a.collect()}
-    assert got == {8: 5.0, 9: 5.0, 10: 1.0, 11: 0.0}
+    assert got == {21: 20.0, 22: 0.0, 23: 0.0, 24: 0.0}
 
 
 def test_strategies_agree_and_repartitioning_changes_nothing(spark, sf001):
@@ -197,15 +197,24 @@ def test_day_numbers_from_dates_and_timestamps(spark):
     assert got == [(18628, 1, "2021-01-01"), (None, None, None)]
 
 
-def test_pruning_before_the_window_changes_nothing(spark, sf001, odd_dir, monkeypatch):
-    from horizonkit.operators import features as hf
-
+def test_pruning_before_the_window_changes_nothing(spark, sf001, odd_dir):
     for folder in (sf001, odd_dir):
         ev = spark.read.parquet(os.path.join(folder, "customer_events.parquet"))
         se = spark.read.parquet(os.path.join(folder, "customer_sessions.parquet"))
-        broadcast = rows_of(horizon_features(ev, se))
-        unpruned = rows_of(horizon_features(ev, se, prune=False))
-        monkeypatch.setattr(hf, "BROADCAST_KEY_LIMIT", 0)
-        late = rows_of(horizon_features(ev, se))
-        monkeypatch.undo()
-        assert broadcast == unpruned == late
+        assert rows_of(horizon_features(ev, se)) == rows_of(horizon_features(ev, se, prune=False))
+
+
+def test_templates_that_differ_in_punctuation_only(golden):
+    ev, se = golden
+    out = horizon_features(ev, se, horizons=[7], measures=[RowCount(template="a-%"), RowCount(template="a_%")])
+    assert out.where("cid = 21").select("a-7", "a_7").first() == (2.0, 2.0)
+
+
+def test_folds_with_several_fields_and_with_arrays(golden):
+    ev, se = golden
+    mean = horizon_features(ev, se, horizons=[7, 28], measures=[mean_fold("pagecount", "mean_%")])
+    assert sorted(tuple(r) for r in mean.select("cid", "mean_7", "mean_28").collect()) == [
+        (21, 11.5, 41.0), (22, 0.0, 0.0), (23, 0.0, 0.0), (24, 0.0, 0.0)]
+    ids = horizon_features(ev, se, horizons=[7, 365], measures=[element_set_fold("sessionids", "ids_%", "int")])
+    assert {r.cid: (r.ids_7, r.ids_365) for r in ids.collect()} == {
+        21: ([5, 9, 12], [5, 9, 12, 31, 77]), 22: ([], [1, 2]), 23: ([], [3, 4]), 24: ([], [])}

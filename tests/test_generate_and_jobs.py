@@ -83,20 +83,21 @@ def test_customer_features_job_on_delivered_files(spark, tmp_path):
     folder = tmp_path / "in"
     folder.mkdir()
     # made-up deliveries: good, quoted-number, Python-word and truncated lines
-    (folder / "events-00000.json").write_text("{'cid': 8, 'eventdate': 10}\n{\"cid\": 9, \"eventdate\": \"20\"}\n{'cid': 10, 'eventdate': 30}\n")
+    (folder / "events-00000.json").write_text("{'cid': 301, 'eventdate': 500}\n{\"cid\": 302, \"eventdate\": \"510\"}\n{'cid': 303, 'eventdate': 520}\n")
     (folder / "sessions-00000-000.json").write_text(
-        "{'cid': 8, 'sessiondate': 10, 'sessionids': [1, 2, 3], 'pagecount': 5, 'viewcount': 6}\n"
-        "{'cid': 8, 'sessiondate': 20, 'sessionids': None, 'pagecount': 1, 'viewcount': 1}\n"
-        "{\"cid\": 10, \"sessiondate\": 11, \"sessionids\": [1], \"pagecount\": 1, \"viewcount\": 1}\n"
-        "{'cid': 10, 'sessi\n"
+        "{'cid': 301, 'sessiondate': 507, 'sessionids': [61, 62], 'pagecount': 12, 'viewcount': 13}\n"
+        "{'cid': 301, 'sessiondate': 501, 'sessionids': None, 'pagecount': 1, 'viewcount': 1}\n"
+        "{\"cid\": 303, \"sessiondate\": 400, \"sessionids\": [63], \"pagecount\": 4, \"viewcount\": 2}\n"
+        "{'cid': 303, 'sessi\n"
     )
+    (folder / "refunds.csv").write_text("301;5\n")  # made up: a file of an unknown kind
     out = str(tmp_path / "features")
     res = jobs.customer_features_job(spark, str(folder), out)
-    assert (res.accepted_events, res.accepted_sessions, res.rejected) == (2, 2, 3)
+    assert (res.accepted_events, res.accepted_sessions, res.rejected) == (2, 2, 4)
     got = {r.cid: (r.PRE_7_sessions, r.PRE_7_PAGE_COUNT, r.PRE_7_ROW_COUNT) for r in spark.read.parquet(out).collect()}
-    assert got == {8: (3.0, 5.0, 1.0), 10: (1.0, 1.0, 1.0)}
+    assert got == {301: (2.0, 12.0, 1.0), 303: (1.0, 4.0, 1.0)}
     q = {(r.file_name, r.line_no) for r in spark.read.parquet(res.quarantine).collect()}
-    assert q == {("events-00000.json", 2), ("sessions-00000-000.json", 2), ("sessions-00000-000.json", 4)}
+    assert q == {("events-00000.json", 2), ("sessions-00000-000.json", 2), ("sessions-00000-000.json", 4), ("refunds.csv", 1)}
     with pytest.raises(OutputExists):
         jobs.customer_features_job(spark, str(folder), out)
 
@@ -155,3 +156,11 @@ def test_generated_values_are_roughly_uniform(spark):
         assert all(0.8 * n / bins <= c <= 1.2 * n / bins for c in counts.values()), (col, counts)
     sizes = f.select(F.size("sessionids").alias("s")).agg(F.avg("s"), F.min("s"), F.max("s")).collect()[0]
     assert 90 <= sizes[0] <= 111 and sizes[1] == 1 and sizes[2] == 200
+
+
+@pytest.mark.parametrize("rows", [0, 1, 7, 10, 123, 201_400])
+def test_sizes_follow_the_rows_exactly(spark, rows):
+    sizes = jobs.SyntheticSizes.scaled_to(rows)
+    assert sizes.sessions == rows and sizes.events <= sizes.keys
+    assert generate.scaled(2_000_000, rows, 2_000_000) == rows
+    assert generate.generate_anchors(spark, sizes.events, sizes.keys, seed=3).count() == sizes.events

@@ -29,9 +29,9 @@ def test_json_roundtrip_loses_nothing(spark, odd_dir):
 def test_json_reader_accepts_single_quotes(spark, tmp_path):
     path = tmp_path / "in.json"
     # made-up delivered lines in both quoting styles
-    path.write_text("{'cid': 8, 'eventdate': 10}\n{\"cid\": 9, \"eventdate\": 20}\n")
+    path.write_text("{'cid': 301, 'eventdate': 19001}\n{\"cid\": 302, \"eventdate\": 19002}\n")
     got = files.read_json_lines(spark, str(path), schema="cid bigint, eventdate bigint")
-    assert sorted(tuple(r) for r in got.collect()) == [(8, 10), (9, 20)]
+    assert sorted(tuple(r) for r in got.collect()) == [(301, 19001), (302, 19002)]
 
 
 def test_parquet_roundtrip_refuses_existing_path(spark, sf0001, tmp_path):
@@ -112,3 +112,27 @@ def test_publish_refuses_existing_output_and_leaves_it(spark, tmp_path):
         publish_parquet(df, target)
     assert spark.read.parquet(target).count() == 3
     assert storage.exists(spark, target + "/_SUCCESS")
+
+
+def test_json_schema_is_inferred_without_a_declared_one(spark, tmp_path):
+    path = tmp_path / "in.json"
+    path.write_text("{'cid': 301, 'tags': ['x']}\n{'cid': 302}\n")  # made-up lines
+    got = files.read_json_lines(spark, str(path))
+    assert dict(got.dtypes) == {"cid": "bigint", "tags": "array<string>"}
+
+
+def test_merge_conflict_and_file_list_are_written(spark, sf0001, tmp_path):
+    io_jobs.parquet_merge_schema(spark, sf0001, str(tmp_path / "conflicts"))
+    found = spark.read.parquet(str(tmp_path / "conflicts")).collect()
+    assert len(found) == 1 and found[0].path.endswith("kv_rows_bin.parquet") and found[0].conflict
+    io_jobs.kv_dataset_inspection_job(spark, sf0001, str(tmp_path / "files"))
+    assert spark.read.parquet(str(tmp_path / "files")).where("length > 0").count() > 0
+
+
+def test_parsed_and_quarantined_lines_are_all_lines(spark, sf0001, tmp_path):
+    raw = spark.read.parquet(f"{sf0001}/raw_lines.parquet").select("file_name", "line_no").distinct()
+    for prefix, job in (("events-", io_jobs.parse_event_lines), ("sessions-", io_jobs.parse_session_lines)):
+        accepted = job(spark, sf0001, str(tmp_path / prefix)).count()
+        rejected = spark.read.parquet(str(tmp_path / prefix))
+        assert rejected.columns == ["file_name", "line_no", "line"]
+        assert accepted + rejected.count() == raw.where(f"file_name like '{prefix}%'").count()

@@ -41,11 +41,10 @@ def test_matches_reference_sql(spark, sf001, name):
 
 @pytest.fixture(scope="module")
 def golden(spark):
-    ev = spark.createDataFrame([(8, 10), (9, 20), (10, 30), (11, 40)], "cid int, eventdate int")
+    ev = spark.createDataFrame([(21, 100), (22, 500), (23, 40), (24, 7)], "cid int, eventdate int")
     se = spark.createDataFrame(
-        [(8, 10, [1, 2, 3], 5, 6), (8, 20, [2, 3, 4, 2], 15, 16), (8, 30, [1, 2, 3, 4, 5, 6], 10, 10),
-         (9, 10, [1, 2], 5, 5), (10, 11, [1], 1, 1), (10, 12, [2], 1, 1), (10, 13, [3], 1, 1),
-         (10, 14, [4], 1, 1), (10, 15, [5], 1, 1), (1, 10, [1], 1, 1)],
+        [(21, 105, [5, 9], 3, 40), (21, 115, [9, 5], 20, 1), (21, 116, [7], 9, 9), (22, 480, [5, 9], 2, 6),
+         (22, 481, [], 8, 8), (23, 44, [1], 1, 2), (25, 1, [8], 1, 1)],
         "cid int, sessiondate int, sessionids array<int>, pagecount int, viewcount int",
     )
     return ev, se
@@ -53,17 +52,17 @@ def golden(spark):
 
 def test_golden_pairs_totals_and_buckets(golden):
     ev, se = golden
-    assert history.join_pairs(ev, se).count() == 10
+    assert history.join_pairs(ev, se).count() == 7
     t = history.horizon_totals(ev, se).collect()[0]
-    assert (t.distinct_id_arrays, t.page_sum, t.view_sum) == (7, 15, 16)
+    assert (t.distinct_id_arrays, t.page_sum, t.view_sum) == (3, 14, 56)
     got = {(r.cid, r.within_5, r.within_15): sorted(r.matched_keys) for r in history.horizon_buckets(ev, se).collect()}
     assert got == {
-        (8, True, True): [8],
-        (8, False, True): [8],
-        (8, False, False): [8],
-        (9, True, True): [9],
-        (10, True, True): [10] * 5,
-        (11, None, None): [],
+        (21, True, True): [21],
+        (21, False, True): [21],
+        (21, False, False): [21],
+        (22, True, True): [22, 22],
+        (23, True, True): [23],
+        (24, None, None): [],
     }
 
 
