@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from horizonkit.llm.hashed_words import Words, encoded, words
-from horizonkit.llm.tables import ddl, with_columns
+from horizonkit.llm.tables import ddl, slices, with_columns
 
 WINDOW = 10
 #: Benchmark text that one automaton holds; a larger benchmark is matched in several passes.
@@ -152,7 +152,7 @@ def _matched(items, window: int):
         if not held:
             held.append(Benchmark(items.value, window))
         ids = held[0].ids
-        for batch in batches:
+        for batch in slices(batches):
             n_words = np.zeros(batch.num_rows, dtype=np.int64)
             spans, who = batch.column("hit_spans").to_pylist(), batch.column("item_ids").to_pylist()
             for group in words(encoded(batch.column("text").to_pylist())):
@@ -196,7 +196,7 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW)
 
 def _cut(most: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             texts, n_words = batch.column("text").to_pylist(), batch.column("n_words").to_pylist()
             keep, changed = np.ones(len(texts), dtype=bool), np.zeros(len(texts), dtype=bool)
             for i, spans in enumerate(batch.column("hit_spans").to_pylist()):

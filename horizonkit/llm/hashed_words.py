@@ -18,7 +18,7 @@ _IN_WORD = np.zeros(256, dtype=bool)
 _IN_WORD[48:58] = _IN_WORD[97:123] = _IN_WORD[128:] = True
 _BASE = 0x9E3779B97F4A7C15  # odd, so that its powers keep all 64 bits
 _POWERS = np.multiply.accumulate(np.full(64, _BASE, dtype=np.uint64))
-_GROUP_BYTES = 1 << 21
+_GROUP_BYTES = 1 << 18
 
 
 class Words(NamedTuple):
@@ -67,7 +67,7 @@ def _hash(data: bytes, prefix_bytes: Sequence[int]) -> tuple[np.ndarray, ...]:
 
 
 def words(texts: Sequence[bytes], prefix_bytes: Sequence[int] = ()) -> Iterator[Words]:
-    """Words of all texts, in groups of texts of about two megabytes."""
+    """Words of all texts, in groups of texts of about a quarter of a megabyte."""
     first, size = 0, 0
     for i, text in enumerate(texts):
         size += len(text) + 1

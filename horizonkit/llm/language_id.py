@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from horizonkit.llm.tables import with_columns
+from horizonkit.llm.tables import slices, with_columns
 
 #: Languages by family; a language that is not listed is a family of its own.
 FAMILIES = {
@@ -109,7 +109,7 @@ class LanguageModel:
 
 
 def _trigram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         rows = [trigrams(t).astype(np.float16).tobytes() for t in batch.column("text").to_pylist()]
         yield with_columns(batch, drop=("text",), trigrams=pa.array(rows, pa.binary()))
 
@@ -131,7 +131,7 @@ def trained(docs: DataFrame, may_learn: Column) -> LanguageModel:
 
 def _predicted(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             found = [model.value.predict(t) for t in batch.column("text").to_pylist()]
             yield with_columns(batch, drop=("text",), lang_pred=pa.array([x for x, _ in found], pa.string()), score=pa.array([s for _, s in found], pa.float64()))
 

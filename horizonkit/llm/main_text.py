@@ -17,7 +17,7 @@ from html import unescape
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from horizonkit.llm.tables import with_columns
+from horizonkit.llm.tables import slices, with_columns
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -132,7 +132,7 @@ def _best(tags: list[str], parents: list[int], gone: list[bool], texts: list[tup
 
 
 def _extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches):
         texts = [main_text(html) for html in batch.column("html").to_pylist()]
         yield with_columns(batch, drop=("html",), text=pa.array(texts, pa.string()), n_chars=pa.array(map(len, texts), pa.int64()))
 

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from horizonkit.llm.components import components
 from horizonkit.llm.hashed_words import encoded, mix, words
-from horizonkit.llm.tables import ddl, kept, with_columns
+from horizonkit.llm.tables import ddl, kept, slices, with_columns
 
 SKETCH = 128
 #: Sets in a bucket that is compared by brute force.
@@ -82,7 +82,7 @@ def _set_key(grams: np.ndarray) -> bytes:
 
 def _sketched(width: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             keys, sizes, sketches = [], [], []
             for grams in ngram_sets(encoded(batch.column("text").to_pylist()), width):
                 keys.append(_set_key(grams))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,3 +36,10 @@ def with_columns(batch: pa.RecordBatch, drop: tuple[str, ...] = (), **columns) -
     kept_names = [n for n in batch.schema.names if n not in drop and n not in columns]
     arrays = [batch.column(n) for n in kept_names] + list(columns.values())
     return pa.RecordBatch.from_arrays(arrays, names=[*kept_names, *columns])
+
+
+def slices(batches: Iterator[pa.RecordBatch], rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """The batches in smaller parts, so that only a few texts are Python objects at a time."""
+    for batch in batches:
+        for i in range(0, batch.num_rows, rows):
+            yield batch.slice(i, rows)

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from horizonkit.llm.hashed_words import encoded, words
-from horizonkit.llm.tables import ddl, kept, with_columns
+from horizonkit.llm.tables import ddl, kept, slices, with_columns
 
 #: Labelled rows that the voters and the classifier are fitted on, chosen by hash.
 SAMPLE_ROWS = 8_000
@@ -48,7 +48,7 @@ def _features(texts: list[bytes]) -> Iterator[tuple[np.ndarray, int]]:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches, 2000):
         toxic = np.array(batch.column("toxic").to_pylist(), dtype=bool)
         features = [f for f, _ in _features(encoded(batch.column("text").to_pylist()))]
         term, at = np.unique(np.concatenate(features), return_inverse=True)
@@ -71,7 +71,7 @@ def _mined(sample: DataFrame, n_toxic: int, n_clean: int) -> np.ndarray:
 
 def _held_terms(terms: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             held, sizes = [], []
             for features, n in _features(encoded(batch.column("text").to_pylist())):
                 held.append(np.flatnonzero(np.isin(terms, features)).tolist())
@@ -191,7 +191,7 @@ def trained(docs: DataFrame, labels: DataFrame, may_learn: Column) -> ToxicityMo
 
 def _scored(model):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             yield with_columns(batch, toxicity=pa.array(model.value.scores(batch.column("text").to_pylist()), pa.float64()))
 
     return run
