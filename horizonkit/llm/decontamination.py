@@ -167,17 +167,29 @@ def _matched(items, window: int):
     return run
 
 
-def _with_hits(rows: DataFrame, benchmark: DataFrame, window: int) -> DataFrame:
-    """``rows``, which have a column text, with ``n_words, hit_spans, item_ids`` at the end."""
+def _in_turn(steps):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for step in steps:
+            batches = step(batches)
+        return batches
+
+    return run
+
+
+def _with_hits(rows: DataFrame, benchmark: DataFrame, window: int, then=None, schema: str = "") -> DataFrame:
+    """``rows``, which have a column text, with ``n_words, hit_spans, item_ids`` at the end.
+
+    A further step ``then``, whose result has ``schema``, runs in the same Python worker.
+    """
     items = benchmark.select(F.col("item_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     passes = -(-chars // AUTOMATON_CHARS) or 1
     share = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
     rows = rows.withColumns({"n_words": F.lit(0).cast("bigint"), "hit_spans": F.array().cast("array<array<int>>"), "item_ids": F.array().cast("array<string>")})
-    for i in range(passes):  # each pass adds its items' hits to the rows as they stream by
-        part = rows.sparkSession.sparkContext.broadcast([tuple(r) for r in items.where(share == i).collect()])
-        rows = rows.mapInArrow(_matched(part, window), ddl(rows))
-    return rows
+    # each pass adds its items' hits to the rows as they stream by
+    parts = [rows.sparkSession.sparkContext.broadcast([tuple(r) for r in items.where(share == i).collect()]) for i in range(passes)]
+    steps = [_matched(part, window) for part in parts]
+    return rows.mapInArrow(_in_turn([*steps, then] if then else steps), schema or ddl(rows))
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -225,9 +237,10 @@ def without_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: in
     stay as they are.
     """
     names = {c: "text" if c == "text" else f"c{i}" for i, c in enumerate(docs.columns)}
-    found = _with_hits(docs.select(*[docs[c].alias(n) for c, n in names.items()]), benchmark, window)
+    rows = docs.select(*[docs[c].alias(n) for c, n in names.items()])
     other = [n for n in names.values() if n != "text"]
-    cut = found.mapInArrow(_cut(most), f"{ddl(found, *other)}, text string, changed boolean" if other else "text string, changed boolean")
+    schema = ", ".join([*([ddl(rows, *other)] if other else []), "text string", "changed boolean"])
+    cut = _with_hits(rows, benchmark, window, _cut(most), schema)
     columns = {c: F.col(n) for c, n in names.items()}
     if "n_chars" in names:
         columns["n_chars"] = F.when(F.col("changed"), F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(columns["n_chars"])

@@ -196,7 +196,7 @@ def _candidate_edges(sets: DataFrame, similarity: float, recall: float) -> DataF
         large = busy.where(F.col("n") > BUCKET)
         if level == LEVELS:
             # every pair of blocks of a bucket that will not split, its rows dealt to the blocks by hash
-            blocks = F.ceil(F.col("n") * 3 / BUCKET).cast("int")
+            blocks = F.ceil(F.col("n") / BUCKET).cast("int")
             mine = F.pmod(F.xxhash64("set_key"), blocks)
             others = F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other")
             found.append(large.select("set_key", "bucket", mine.alias("mine"), others).select(

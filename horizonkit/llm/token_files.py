@@ -38,7 +38,7 @@ COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 BITS = 60 // COUNTS
 BLOCK_IDS = 1 << 16
 #: Distinct pieces of text whose ids a worker remembers.
-REMEMBERED = 1_500_000
+REMEMBERED = 1_200_000
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
