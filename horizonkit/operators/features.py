@@ -82,6 +82,15 @@ def clean_facts(facts: DataFrame, key: str, fact_time: str) -> DataFrame:
     return facts.where(F.col(key).isNotNull() & F.col(fact_time).isNotNull())
 
 
+def facts_of_keys(facts: DataFrame, keys: DataFrame, key: str = "cid", fact_time: str = "sessiondate") -> DataFrame:
+    """Facts whose key is in ``keys``, dealt out by key and day.
+
+    The join leaves facts clustered by key, which would also satisfy the
+    aggregations of the features and put all elements of a hot key into one task.
+    """
+    return facts.join(keys, key, "left_semi").repartition(key, fact_time)
+
+
 def anchor_cutoffs(anchors: DataFrame, key: str, anchor_time: str) -> DataFrame:
     """Distinct (key, anchor day) pairs with both non-null."""
     return (

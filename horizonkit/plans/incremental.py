@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from horizonkit.operators.features import horizon_features
+from horizonkit.operators.features import facts_of_keys, horizon_features
 from horizonkit.streaming.epochs import EpochTable
 
 KEYS = ["event_id"]
@@ -66,7 +66,7 @@ def refresh_feature_table(
     number = table.committed(spark)[-1][0] + 1
     touched = new_facts.select("cid").where(F.col("cid").isNotNull()).distinct()
     affected = events.dropDuplicates(KEYS).join(touched, "cid", "left_semi")
-    fresh = _features(affected, facts_so_far.join(touched, "cid", "left_semi"))
+    fresh = _features(affected, facts_of_keys(facts_so_far, touched))
     path = table.write(fresh.select(*schema.fieldNames()), number)
     if number % COMPACT_EVERY == 0:
         table.compact(spark, schema, KEYS)

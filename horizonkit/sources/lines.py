@@ -37,24 +37,24 @@ _BAD = "_unparsed"
 KEYS = ("file_name", "line_no")
 
 
-def _parse_options() -> dict[str, str]:
-    return {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BAD, "allowSingleQuotes": "true", "allowNonNumericNumbers": "false"}
+# Keys and strings may use single quotes; NaN and Infinity are no numbers.
+JSON_OPTIONS = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false"}
+
+
+def is_one_object(line: F.Column) -> F.Column:
+    """Whether a line, white space around it aside, is one JSON object and nothing else."""
+    text = strip_white_space(line)
+    # a second value after the object would make the list longer, or the list unreadable
+    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", JSON_OPTIONS)) == 2
+    return F.coalesce(text.startswith("{") & text.endswith("}") & alone, F.lit(False))
 
 
 def parsed_column(line: F.Column, schema: StructType) -> tuple[F.Column, F.Column]:
     """(struct of the typed fields, accepted flag) for one line column."""
     text = strip_white_space(line)
     full = StructType([*schema.fields, StructField(_BAD, StringType())])
-    parsed = F.from_json(text, full, _parse_options())
-    # a second value after the object would make the list longer, or the list unreadable
-    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false"})) == 2
-    ok = (
-        parsed.isNotNull()
-        & parsed[_BAD].isNull()
-        & text.startswith("{")
-        & text.endswith("}")
-        & alone
-    )
+    parsed = F.from_json(text, full, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _BAD, **JSON_OPTIONS})
+    ok = parsed.isNotNull() & parsed[_BAD].isNull() & is_one_object(line)
     return parsed, F.coalesce(ok, F.lit(False))
 
 
