@@ -108,4 +108,4 @@ def delivery_schema_job(spark: SparkSession, folder: str, output: str | None = N
     tables = {f"kind={name}": _typed(readable.where(F.col("kind") == name), fields) for name, fields in schemas.items()}
     tables |= {REJECTED: lines.quarantined(delivered), "_fields": report}
     publish_folder(spark, output, {name: lambda path, table=table: files.write_parquet(table, path) for name, table in tables.items()})
-    return spark.read.parquet(f"{output}/_fields")
+    return report
