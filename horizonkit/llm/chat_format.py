@@ -22,6 +22,7 @@ from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 END = "</turn>"
 #: Roles with a plain heading; any other role stands in it percent-encoded.
@@ -32,6 +33,8 @@ _HEADING = re.compile(r"### (?:role=([A-Za-z0-9_.~%-]*)|(System|User|Assistant|T
 _LAST_SLASHES = re.compile(r"\\*\Z")
 #: A conversation is cut between turns into texts of about this many characters.
 PART_CHARS = 1_000_000
+#: Turn numbers of one block; the blocks of a very long conversation are written by different tasks.
+BLOCK_TURNS = 10_000
 
 Turn = tuple[str, str]
 
@@ -96,24 +99,25 @@ def render(turns: list[Turn]) -> str:
 
 
 def _rendered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    conv_id, part, held, size, started = None, 0, [], 0, False
+    block, part, held, size, started = (None, None), 0, [], 0, False
 
     def row() -> pa.RecordBatch:
         text = render(held)
         spans = [[start, end] for role, _, start, end in parse(text) if role == "assistant"]
         return pa.RecordBatch.from_pydict({
-            "conv_id": pa.array([conv_id], pa.int64()), "part": pa.array([part], pa.int32()),
+            "conv_id": pa.array(block[:1], pa.int64()), "block": pa.array(block[1:], pa.int64()), "part": pa.array([part], pa.int32()),
             "text": pa.array([text]), "loss_spans": pa.array([spans], pa.list_(pa.list_(pa.int64()))),
         })
 
     for batch in batches:
         out = []
-        for now, role, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "role", "text"))):
-            if started and (now != conv_id or size > PART_CHARS):
+        for *now, role, text in zip(*(batch.column(c).to_pylist() for c in ("conv_id", "block", "role", "text"))):
+            now = tuple(now)
+            if started and (now != block or size > PART_CHARS):
                 out.append(row())
-                part = part + 1 if now == conv_id else 0
+                part = part + 1 if now == block else 0
                 held, size = [], 0
-            conv_id, started = now, True
+            block, started = now, True
             held.append((role or "", text or ""))
             size += len(text or "")
         if out:
@@ -123,17 +127,20 @@ def _rendered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def formatted_conversations(turns: DataFrame) -> DataFrame:
-    """``conv_id, part, text, loss_spans`` of every conversation, rendered and checked.
+    """``conv_id, block, part, text, loss_spans`` of every conversation, rendered and checked.
 
     ``turns`` needs ``conv_id, turn, role, text``.  Turns are ordered by turn
     number (null first), ties by role and text.  Null roles and texts are empty.
     ``loss_spans`` are the [start, end) characters of assistant texts.  A
-    conversation of more than ``PART_CHARS`` characters has several parts, cut
-    between turns, so no conversation has to fit in memory; repeated rows are
+    conversation of more than ``BLOCK_TURNS`` turns has several blocks, and a
+    block of more than ``PART_CHARS`` characters several parts, cut between
+    turns, so no conversation has to fit in memory or in one task; in the order
+    of block (null first) and part they hold its turns.  Repeated rows are
     repeated turns.  Rows with a null conv_id are one conversation.
     """
-    turns = turns.select("conv_id", "turn", "role", "text").repartition("conv_id").sortWithinPartitions("conv_id", "turn", "role", "text")
-    return turns.mapInArrow(_rendered, "conv_id bigint, part int, text string, loss_spans array<array<bigint>>")
+    turns = turns.select("conv_id", F.floor(F.col("turn") / BLOCK_TURNS).alias("block"), "turn", "role", "text")
+    turns = turns.repartition("conv_id", "block").sortWithinPartitions("conv_id", "block", "turn", "role", "text")
+    return turns.mapInArrow(_rendered, "conv_id bigint, block bigint, part int, text string, loss_spans array<array<bigint>>")
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -172,6 +179,6 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     break of each turn), ``loss_chars, loss_sha256`` (of the texts under the loss
     spans, unescaped) and ``formatted_chars``.
     """
-    parts = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    parts = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "block", "part")
     schema = "conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string, formatted_chars bigint"
     return parts.mapInArrow(_digests, schema)

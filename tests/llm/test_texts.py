@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import random
 
@@ -71,6 +72,17 @@ def test_conversations_are_read_back_in_order(spark):
     assert formatted_conversations(turns.limit(0)).count() == 0
 
 
+def test_a_very_long_conversation_is_written_by_several_tasks(spark):
+    rows = [(1, n, ("user", "assistant")[n % 2], f"turn {n}") for n in range(25_000)] + [(1, None, "system", "made up for the test")]
+    turns = spark.createDataFrame(rows, "conv_id bigint, turn int, role string, text string").repartition(3)
+    formatted = formatted_conversations(turns)
+    assert [r.block for r in formatted.orderBy("block", "part").collect()] == [None, 0, 1, 2]
+    told = [rows[-1], *rows[:-1]]
+    (got,) = conversation_digests(formatted).collect()
+    assert got.n_turns == len(rows)
+    assert got.turns_sha256 == hashlib.sha256("".join(f"{role}\n{text}\n" for _, _, role, text in told).encode()).hexdigest()
+
+
 PAGE = """<!doctype html><html><head><title>T</title><script>if (a<b) x("</p>")</script></head><body class="has-sidebar">
 <header><h1>Site</h1></header><div class="cookie-notice">We use cookies, and more, and more, and more.</div>
 <nav><a href="/">Home</a></nav><div id=main><div class="story"><h2>Head &amp; line</h2><p>First, <b>bold</b> part<br>and&nbsp;more
