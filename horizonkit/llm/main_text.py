@@ -2,10 +2,11 @@
 
 Every paragraph passes points for its length and its commas to the elements
 around it, fewer the farther out they are and fewer if it is mostly links.  The
-element with the most points holds the article; it is kept together with those
-siblings that read like text too.  Parts that never belong to an article (menus,
-forms, adverts, reader comments and so on) are taken out first, by tag, role and
-class name.
+element with the most points shows where the article is.  All text of the
+outermost article or main element around it is kept, and what stands beside that
+unless it is mostly links; without such an element, the same holds for the whole
+page.  Parts that never belong to an article (menus, forms, adverts, reader
+comments and so on) are taken out first, by tag, role and class name.
 """
 
 from __future__ import annotations
@@ -43,6 +44,8 @@ OUTSIDE_NAMES = set(
     "popup modal overlay newsletter subscribe subscription signup login search form share sharing social related recommended widget toolbar pagination pager".split()
 )
 KEPT_TAGS = {"html", "body", "main", "article"}
+#: Elements that say themselves that they hold an article.
+MARKED = {"main", "article"}
 
 
 def _outside(tag: str, attributes: str) -> bool:
@@ -117,13 +120,29 @@ def _best(tags: list[str], parents: list[int], gone: list[bool], texts: list[tup
     best = max(range(n), key=points.__getitem__)
     if not points[best]:
         return ""
-    keep = [False] * n
+    core, up, around = best, best, set()
+    while up > 0:
+        core = up if tags[up] in MARKED else core
+        up = parents[up]
+    scope = parents[core] if tags[core] in MARKED else 0
+    up = parents[core]
+    while up >= 0:
+        around.add(up)
+        up = parents[up]
+    held, held_links = length[:], links[:]
+    for i in range(n - 1, 0, -1):
+        held[parents[i]] += held[i]
+        held_links[parents[i]] += held_links[i]
+    # whole: all text in the element stays; near: its parts are judged one by one
+    whole, near = [False] * n, [False] * n
     for i in range(n):
-        beside = best > 0 and i > 0 and parents[i] == parents[best] and not gone[i]
-        keep[i] = i == best or (i > 0 and keep[parents[i]]) or (beside and (points[i] > 0.2 * points[best] or (tags[i] in PARAGRAPHS and own[i] >= 1)))
+        near[i] = i == scope or (i > 0 and near[parents[i]])
+        prose = tags[i] == "h1" or 2 * held_links[i] <= held[i]
+        judged = i not in around and tags[i] in BLOCKS and (near[i] or tags[i] in MARKED)
+        whole[i] = i == core or (i > 0 and whole[parents[i]]) or (judged and prose)
     out, last = [], None
     for i, text in texts:
-        if keep[i] and not gone[i]:
+        if not gone[i] and (whole[i] or (near[i] and 2 * links[block[i]] <= length[block[i]])):
             if block[i] != last:
                 out.append(" ")
                 last = block[i]

@@ -99,6 +99,16 @@ def test_main_text_leaves_the_frame_out(spark):
     assert sorted(r.n_chars for r in main_texts(pages).collect()) == [0, 63]
 
 
+def test_short_parts_of_an_article_stay():
+    long, short = "<p>" + "Long, long, text. " * 28 + "</p>", "<p>Short part.</p>"
+    menu = '<ul><li><a href="/a">One</a><li><a href="/b">Two</a></ul>'
+    parts = f"<p>Opening.</p><section>{long * 10}</section><section>{short}</section><div><div>Deep end.</div></div>"
+    want = " ".join(["Opening.", *["Long, long, text."] * 280, "Short part. Deep end."])
+    for tag in ("article", "main", "div"):
+        assert main_text(f"<body>{menu}<{tag}>{parts}</{tag}>{menu}") == want
+    assert main_text(f"<body><div>Before.</div><article>{parts}</article><article>{short}</article>") == f"Before. {want} Short part."
+
+
 def _speech(rng, letters, n=60):
     return " ".join("".join(rng.choice(letters) for _ in range(rng.randint(2, 6))) for _ in range(n))
 
