@@ -6,7 +6,8 @@ element with the most points shows where the article is.  All text of the
 outermost article or main element around it is kept, and what stands beside that
 unless it is mostly links; without such an element, the same holds for the whole
 page.  Parts that never belong to an article (menus, forms, adverts, reader
-comments and so on) are taken out first, by tag, role and class name.
+comments and so on) are taken out first, by tag, role and class name, but not an
+element around the article itself.
 """
 
 from __future__ import annotations
@@ -48,23 +49,70 @@ KEPT_TAGS = {"html", "body", "main", "article"}
 MARKED = {"main", "article"}
 
 
-def _outside(tag: str, attributes: str) -> bool:
+#: Words in a class name after which it tells of other parts, as in has-sidebar or no-comments.
+STATES = {"has", "no", "not", "with", "without"}
+
+
+def _outside(tag: str, attributes: str) -> int:
+    """2 if an element is named as a part outside the article, 1 if there is only a hint of it, else 0."""
     if tag in OUTSIDE:
-        return True
+        return 1 if tag == "form" else 2
     if tag in KEPT_TAGS or not attributes.strip():
-        return False
-    names = " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)).lower()
-    return bool(OUTSIDE_NAMES & set(re.split(r"[^a-z]+", names)) or _HIDDEN.search(attributes))
+        return 0
+    found = 1 if _HIDDEN.search(attributes) else 0
+    for name in " ".join(a or b or c for a, b, c in _NAMED.findall(attributes)).lower().split():
+        parts = [part for part in re.split(r"[^a-z]+", name) if part]
+        state = next((i for i, part in enumerate(parts) if part in STATES), len(parts))
+        parts = [] if parts[-1:] == ["free"] else parts[:state]
+        if parts and parts[-1] in OUTSIDE_NAMES:
+            return 2
+        if OUTSIDE_NAMES & set(parts):
+            found = 1
+    return found
+
+
+def _left_out(tags: list[str], parents: list[int], outside: list[int], texts: list[tuple[int, str]]) -> list[bool]:
+    """Which elements are outside the article, or in one that is; what holds the article is not."""
+    n = len(tags)
+    if not any(outside):
+        return [False] * n
+    linked, under = [False] * n, [0] * n  # under: elements outside the article around each element
+    for i in range(1, n):
+        linked[i] = linked[parents[i]] or tags[i] == "a"
+        under[i] = under[parents[i]] + (outside[i] > 0)
+    own = [0] * n
+    for i, text in texts:
+        if not linked[i]:
+            own[i] += len(text.strip())
+    held = own[:]
+    for i in range(n - 1, 0, -1):
+        held[parents[i]] += held[i]
+    marked = [i for i in range(n) if tags[i] in MARKED and held[i]]
+    if marked:
+        chief = min(marked, key=lambda i: (under[i], -held[i]))
+        if under[chief] and held[chief] > sum(own[i] for i in range(n) if not under[i]):
+            while chief > 0:
+                outside[chief] = 0
+                chief = parents[chief]
+    # a hint does not count against an element with most of the text that may belong to the article
+    held = own[:]
+    for i in range(n - 1, 0, -1):
+        if outside[i] < 2:
+            held[parents[i]] += held[i]
+    gone = [False] * n
+    for i in range(1, n):
+        gone[i] = gone[parents[i]] or outside[i] == 2 or (outside[i] == 1 and 2 * held[i] <= held[0])
+    return gone
 
 
 def main_text(html: str | None) -> str:
     """The article of a page as one line of text; empty if there is none."""
-    tags, parents, gone = ["#root"], [-1], [False]
+    tags, parents, outside = ["#root"], [-1], [0]
     texts: list[tuple[int, str]] = []  # element and text, in page order; a line break stands for <br>
     at, here = 0, 0
 
     def text_until(end: int) -> None:
-        if end > at and not gone[here]:
+        if end > at:
             texts.append((here, unescape(html[at:end])))
 
     html = html or ""
@@ -88,11 +136,12 @@ def main_text(html: str | None) -> str:
                 here = up = parents[up]
             tags.append(tag)
             parents.append(here)
-            gone.append(gone[here] or _outside(tag, token[4] or ""))
+            outside.append(_outside(tag, token[4] or ""))
             if not token[0].endswith("/>") or tag in BLOCKS:
                 here = len(tags) - 1
     text_until(len(html))
-    return _best(tags, parents, gone, texts)
+    gone = _left_out(tags, parents, outside, texts)
+    return _best(tags, parents, gone, [(i, text) for i, text in texts if not gone[i]])
 
 
 def _best(tags: list[str], parents: list[int], gone: list[bool], texts: list[tuple[int, str]]) -> str:
@@ -142,7 +191,7 @@ def _best(tags: list[str], parents: list[int], gone: list[bool], texts: list[tup
         whole[i] = i == core or (i > 0 and whole[parents[i]]) or (judged and prose)
     out, last = [], None
     for i, text in texts:
-        if not gone[i] and (whole[i] or (near[i] and 2 * links[block[i]] <= length[block[i]])):
+        if whole[i] or (near[i] and 2 * links[block[i]] <= length[block[i]]):
             if block[i] != last:
                 out.append(" ")
                 last = block[i]

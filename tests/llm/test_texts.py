@@ -109,6 +109,18 @@ def test_short_parts_of_an_article_stay():
     assert main_text(f"<body><div>Before.</div><article>{parts}</article><article>{short}</article>") == f"Before. {want} Short part."
 
 
+def test_what_stands_around_the_article_does_not_hide_it():
+    frame = '<div class="sidebar"><p>Aside.</p></div><div id="comments" class="comments-area"><article><p>I say so.</p></article></div>'
+    story = "<p>A story, told at some length.</p><p>It ends.</p>"
+    want = "A story, told at some length. It ends."
+    for names in ("content has-sidebar", "no-comments", "ad-free", "search-result", "sidebar", "layout--with-menu"):
+        assert main_text(f'<div class="{names}"><article>{story}</article>{frame}</div>') == want, names
+    for names in ("content has-sidebar", "no-comments", "ad-free", "search-result"):
+        assert main_text(f'<div class="{names}">{story}<div class="sidebar"><p>Aside.</p></div></div>') == want, names
+    assert main_text(f"<body><form action='/'><div>{story}</div><input></form><footer>X</footer>") == want
+    assert main_text(f"<body><form><main>{story}<form>Mail</form></main></form>") == want
+
+
 def _speech(rng, letters, n=60):
     return " ".join("".join(rng.choice(letters) for _ in range(rng.randint(2, 6))) for _ in range(n))
 
