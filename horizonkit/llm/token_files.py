@@ -111,8 +111,7 @@ class _Pieces(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=False)
+        vocabulary = self.tokenizer.get_vocab()
         self.begins = np.zeros(max(vocabulary.values()) + 1, dtype=bool)  # ids whose first byte is a space
         self.begins[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
 

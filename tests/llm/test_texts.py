@@ -8,7 +8,7 @@ import random
 
 import numpy as np
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -28,7 +28,8 @@ def test_packed_ids_come_back(ids):
     assert unpack(*pack(ids), len(ids)).tolist() == ids.tolist()
 
 
-@given(st.lists(st.text(alphabet="ab \n\t 　é'!1\x1c", max_size=30), min_size=1, max_size=20))
+@given(st.lists(st.lists(st.sampled_from([*"ab \n\t 　é'!1\x1c", "<|endoftext|>"]), max_size=30).map("".join), min_size=1, max_size=20))
+@example(["say <|endoftext|> now", "<|endoftext|>", "in<|endoftext|>side a<|endoftext|> <|endoftext|>b  <|endoftext|> "])
 @settings(max_examples=150, deadline=None)
 def test_ids_of_pieces_are_the_ids_of_the_text(texts):
     from tokenizers import Tokenizer
