@@ -240,13 +240,13 @@ def _exact_links(similarity: float):
                 rows = rows.drop_duplicates("set_key")
                 sets = [np.frombuffer(x, dtype=np.uint64) for x in rows["ngrams"]]
                 n, sizes = len(sets), np.array([len(s) for s in sets])
-                if n < 2:
+                mine, within = rows["mine"].to_numpy(), rows["within"].iloc[0]
+                if n < 2 or not (within or (mine != mine[0]).any()):
                     continue
                 shared = _shared_counts(sets)
                 similar = shared >= similarity * (sizes[:, None] + sizes - shared) - 1e-9
                 np.fill_diagonal(similar, False)
-                mine = rows["mine"].to_numpy()
-                if (mine != mine[0]).any():  # two blocks: each block on its own is another bucket
+                if not within:  # two blocks: each block on its own is another bucket
                     similar &= mine[:, None] != mine
                 left, right = np.nonzero(similar)
                 label = _lowest_linked(n, left, right)
@@ -302,6 +302,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, width: int = 5, re
     found = found.mapInPandas(_with_ngrams(width), "set_key binary, n_rows bigint, root binary, blocks int, ngrams binary")
     mine = F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int")
     found = found.select("set_key", "n_rows", "root", "ngrams", mine.alias("mine"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    found = found.withColumn("within", F.col("mine") == F.col("other"))
     found = found.withColumn("bucket", F.xxhash64("root", F.least("mine", "other"), F.greatest("mine", "other"))).drop("root", "other")
     exact = found.repartition("bucket").sortWithinPartitions("bucket").mapInPandas(_exact_links(similarity), "set_key binary, root binary, links bigint")
     exact = kept(exact, "links")

@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 
+from horizonkit.llm import near_duplicates as near
 from horizonkit.llm.decontamination import benchmark_hits, without_benchmark_passages
 from horizonkit.llm.near_duplicates import near_duplicates, without_near_duplicates
 from horizonkit.llm.nearest_vectors import nearest_vectors
@@ -58,6 +59,16 @@ def test_near_duplicates_match_brute_force(spark):
     assert kept.columns == docs.columns and kept.count() == len(set(label))
 
 
+def test_links_of_long_texts_count_once(spark, monkeypatch):
+    monkeypatch.setattr(near, "BLOCK_NGRAMS", 300)  # so that two texts of 400 words are dealt to several blocks
+    rows = []
+    for i in range(12):
+        text = " ".join(f"w{i}x{j}" for j in range(400))
+        rows += [(2 * i, text), (2 * i + 1, f"{text} end")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.class_id, r.n_links) for r in found) == [(i, i - i % 2, 1) for i in range(24)]
+
+
 def test_near_duplicates_of_an_empty_table(spark):
     docs = spark.createDataFrame([], DOCS)
     assert near_duplicates(docs).count() == 0 and without_near_duplicates(docs).count() == 0
