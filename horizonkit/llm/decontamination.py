@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from horizonkit.llm.hashed_words import Words, encoded, words
-from horizonkit.llm.tables import ddl, slices, with_columns
+from horizonkit.llm.tables import ddl, kept, slices, with_columns
 
 WINDOW = 10
 #: Benchmark text that one automaton holds; a larger benchmark is matched in several passes.
@@ -186,10 +186,13 @@ def _with_hits(rows: DataFrame, benchmark: DataFrame, window: int, then=None, sc
     passes = -(-chars // AUTOMATON_CHARS) or 1
     share = F.pmod(F.xxhash64("item_id", "text"), F.lit(passes))
     rows = rows.withColumns({"n_words": F.lit(0).cast("bigint"), "hit_spans": F.array().cast("array<array<int>>"), "item_ids": F.array().cast("array<string>")})
-    # each pass adds its items' hits to the rows as they stream by
-    parts = [rows.sparkSession.sparkContext.broadcast([tuple(r) for r in items.where(share == i).collect()]) for i in range(passes)]
-    steps = [_matched(part, window) for part in parts]
-    return rows.mapInArrow(_in_turn([*steps, then] if then else steps), schema or ddl(rows))
+    for i in range(passes):
+        part = rows.sparkSession.sparkContext.broadcast([tuple(r) for r in items.where(share == i).collect()])
+        if i == passes - 1:
+            return rows.mapInArrow(_in_turn([_matched(part, window), then] if then else [_matched(part, window)]), schema or ddl(rows))
+        # written in between, so that a worker holds one automaton and the driver one part at a time
+        rows = kept(rows.mapInArrow(_matched(part, window), ddl(rows)), "hits")
+        part.destroy()
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:

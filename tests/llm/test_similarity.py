@@ -8,6 +8,7 @@ from itertools import combinations
 
 import numpy as np
 
+from horizonkit.llm import decontamination
 from horizonkit.llm import near_duplicates as near
 from horizonkit.llm.decontamination import benchmark_hits, without_benchmark_passages
 from horizonkit.llm.near_duplicates import near_duplicates, without_near_duplicates
@@ -101,6 +102,18 @@ def test_benchmark_hits_match_brute_force(spark):
     assert benchmark_hits(docs.limit(0), bench.limit(0)).count() == 0
 
 
+def test_a_large_benchmark_is_matched_part_by_part(spark, monkeypatch):
+    items = [(i, " ".join(f"i{i}w{j}" for j in range(12))) for i in range(6)]
+    docs = spark.createDataFrame([(i, f"x {a} y {b}") for i, (_, a) in enumerate(items) for _, b in items[:1]], "doc_id bigint, text string")
+    bench = spark.createDataFrame(items, "item_id bigint, text string")
+    want = sorted(map(str, benchmark_hits(docs, bench).collect()))
+    written, keep = [], decontamination.kept
+    monkeypatch.setattr(decontamination, "kept", lambda *a: written.append(a) or keep(*a))
+    monkeypatch.setattr(decontamination, "AUTOMATON_CHARS", 150)
+    assert sorted(map(str, benchmark_hits(docs, bench).collect())) == want
+    assert len(written) == -(-sum(len(t) for _, t in items) // 150) - 1 > 0
+
+
 def test_nearest_vectors_reach_the_recall(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(12, 16))
