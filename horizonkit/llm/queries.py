@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from horizonkit.llm import decontamination, language_id, main_text, near_duplicates, nearest_vectors, source_mix, token_files, toxicity, url_rules
+from horizonkit.llm import decontamination, language_id, main_text, near_duplicates, nearest_vectors, repeated_passages, source_mix, token_files, toxicity, url_rules
 from horizonkit.llm.tables import read_table
 from horizonkit.storage import new_work_dir
 
@@ -91,3 +91,11 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path, deciding rule and verdict of every page's URL."""
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.judged_urls(read_table(spark, folder, "pages"), rules)
+
+
+def passage_removals(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes of every document repeat earlier passages of 100 bytes, and a digest of the rest."""
+    found = repeated_passages.without_repeated_passages(read_table(spark, folder, "documents"))
+    n_removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, span: n + span[1] - span[0])
+    return found.select(
+        "doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
