@@ -7,7 +7,9 @@ import random
 import numpy as np
 import pytest
 
+from horizonkit.llm import periodic_runs as periodic_runs_module
 from horizonkit.llm import repeated_passages
+from horizonkit.llm.periodic_runs import periodic_runs, runs
 from horizonkit.llm.repeated_passages import ANCHOR, deep_shallow_order, without_repeated_passages
 
 LONG = 40  # bytes of a passage in these tests
@@ -65,8 +67,8 @@ def test_strings_are_sorted_with_their_common_prefixes(shallow):
             assert common[at] == (differ[0] if len(differ) else 64)
 
 
-@pytest.mark.parametrize("seed,group,span", [(1, 100_000, 1 << 17), (2, 2, 1 << 17), (3, 1, 1 << 17), (4, 100_000, 1 << 17)])
-def test_repeated_passages_equal_brute_force(spark, seed, group, span):
+@pytest.mark.parametrize("seed,group", [(1, 100_000), (2, 2), (3, 1), (4, 100_000)])
+def test_repeated_passages_equal_brute_force(spark, seed, group):
     docs = made_up_texts(seed, 120)
     frame = spark.createDataFrame([(i, t, "clash") for i, t in docs], "doc_id bigint, text string, anchor string").repartition(5)
     got = {r.doc_id: ([list(s) for s in r.removed], bytes(r.kept)) for r in without_repeated_passages(frame, LONG, group).collect()}
@@ -91,3 +93,47 @@ def test_odd_rows_of_repeated_passages(spark):
     assert without_repeated_passages(docs.limit(0), LONG).count() == 0
     with pytest.raises(ValueError):
         without_repeated_passages(docs, ANCHOR)
+
+
+def runs_by_hand(words: list, periods: int = 4, least: int = 6) -> list[tuple[int, int, int]]:
+    """Every stretch that keeps a period, tried period by period; the smallest period wins."""
+    found: dict[tuple[int, int], int] = {}
+    for q in range(1, len(words) // periods + 1):
+        start = 0
+        while start + q < len(words):
+            end = start + q
+            while end < len(words) and words[end] == words[end - q]:
+                end += 1
+            if end - start >= max(least, periods * q):
+                found.setdefault((start, end - start), q)
+            start = end - q + 1
+    return sorted((s, n, q) for (s, n), q in found.items())
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_runs_equal_brute_force(seed):
+    rng = random.Random(seed)
+    for _ in range(250):
+        words = []
+        for _ in range(rng.randint(0, 5)):
+            part = [rng.randint(0, rng.choice([1, 2, 5])) for _ in range(rng.randint(1, 7))]
+            words += part * rng.randint(1, 9) + part[: rng.randint(0, 3)]
+        assert runs(np.array(words, dtype=np.int64)) == runs_by_hand(words), words
+
+
+def test_periodic_runs_of_texts(spark):
+    blank = "no\x1cbreak\u00a0here"
+    rows = [(1, "a b a b\ta b\na b c"), (1, "a b a b\ta b\na b c"), (2, None), (3, " \n"), (4, "so so so so so so"), (None, f"{blank} " * 7), (5, "x y " * 100_000 + "z")]
+    docs = spark.createDataFrame([(*r, 0) for r in rows], "doc_id bigint, text string, runs int")
+    got = sorted((r.doc_id or 0, r.n_words, [tuple(x) for x in r.runs], r.collapsed) for r in periodic_runs(docs).collect())
+    assert got == [
+        (0, 7, [(0, 7, 1)], blank), (1, 9, [(0, 8, 2)], "a b c"), (1, 9, [(0, 8, 2)], "a b c"), (2, 0, [], ""), (3, 0, [], ""),
+        (4, 6, [(0, 6, 1)], "so"), (5, 200_001, [(0, 200_000, 2)], "x y z"),
+    ]
+    assert periodic_runs(docs.limit(0)).count() == 0
+
+
+def test_long_texts_are_split_between_words(monkeypatch):
+    monkeypatch.setattr(periodic_runs_module, "_BLOCK", 3)
+    text = b" one  two\nthree four "
+    assert [w for part in periodic_runs_module.split_words(text) for w in part] == text.split()
