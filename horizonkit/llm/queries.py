@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from horizonkit.llm import decontamination, language_id, main_text, near_duplicates, nearest_vectors, repeated_passages, source_mix, token_files, toxicity, url_rules
+from horizonkit.llm import collocations, decontamination, language_id, main_text, near_duplicates, nearest_vectors, repeated_passages, source_mix, token_files, toxicity, url_rules
 from horizonkit.llm.tables import read_table
 from horizonkit.storage import new_work_dir
 
@@ -99,3 +99,8 @@ def passage_removals(spark: SparkSession, folder: str) -> DataFrame:
     n_removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, span: n + span[1] - span[0])
     return found.select(
         "doc_id", "n_bytes", n_removed.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 best-scored phrases of two and three words in each language."""
+    return collocations.collocations(read_table(spark, folder, "documents"))

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from horizonkit.llm import collocations as collocations_module
 from horizonkit.llm import periodic_runs as periodic_runs_module
 from horizonkit.llm import repeated_passages
+from horizonkit.llm.collocations import collocations
 from horizonkit.llm.periodic_runs import periodic_runs, runs
 from horizonkit.llm.repeated_passages import ANCHOR, deep_shallow_order, without_repeated_passages
 
@@ -137,3 +141,42 @@ def test_long_texts_are_split_between_words(monkeypatch):
     monkeypatch.setattr(periodic_runs_module, "_BLOCK", 3)
     text = b" one  two\nthree four "
     assert [w for part in periodic_runs_module.split_words(text) for w in part] == text.split()
+
+
+def phrases_by_hand(docs: list[tuple[str | None, str | None]], least: int, top: int) -> list[tuple]:
+    """Ranked phrases, from counts of every phrase of up to three words."""
+    counts: dict[str, Counter] = {}
+    for lang, text in docs:
+        seen = counts.setdefault(lang or "und", Counter())
+        text = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
+        for piece in re.split(r"[.,;:!?\n-\r]", text):
+            words = [w for w in re.split(r"[ \t]+", piece) if w]
+            seen.update(tuple(words[i : i + k]) for k in (1, 2, 3) for i in range(len(words) - k + 1))
+    out = []
+    for lang, seen in counts.items():
+        n = sum(c for p, c in seen.items() if len(p) == 1)
+        candidates = {p: c for p, c in seen.items() if len(p) > 1 and c >= least}
+        ranked = []
+        for p, a in candidates.items():
+            if len(p) == 2 and any(len(q) == 3 and p in (q[:2], q[1:]) and 100 * c >= 50 * a for q, c in candidates.items()):
+                continue
+            score, k = min((1_000_000 * a * a // (seen[p[:k]] * seen[p[k:]]), k) for k in range(1, len(p)))
+            ranked.append((-score, -a, " ".join(p).encode(), seen[p[:k]], seen[p[k:]]))
+        out += [(lang, i, p.decode(), -a, left, right, n, -score) for i, (score, a, p, left, right) in enumerate(sorted(ranked)[:top], 1)]
+    return sorted(out)
+
+
+@pytest.mark.parametrize("common,held", [(1e-5, 2_000_000), (0.5, 40), (0.01, 300)])
+def test_collocations_equal_brute_force(spark, monkeypatch, common, held):
+    monkeypatch.setattr(collocations_module, "COMMON", common)
+    monkeypatch.setattr(collocations_module, "HELD", held)
+    rng = random.Random(held)
+    words = ["The", "the", "cat", "SAT", "on", "mat", "Été", "été", "x\u00a0y", "\x1c", "日本", "e" * 300]
+    docs = [(None, None), ("en", ""), ("fr", " , "), ("en", "ends with the"), ("en", "the cat starts")]
+    for _ in range(300):
+        text = "".join(rng.choices(words, range(12, 0, -1))[0] + rng.choice([" ", " ", " ", "  ", "\t", ". ", ",", "\n", "\x0b", "-"]) for _ in range(rng.randint(1, 40)))
+        docs.append((rng.choice(["en", "en", "fr", None]), text))
+    frame = spark.createDataFrame([(i, *d) for i, d in enumerate(docs)], "code bigint, lang string, text string").repartition(3)
+    for least, top in ((10, 2000), (3, 25)):
+        assert sorted(tuple(r) for r in collocations(frame, least, top).collect()) == phrases_by_hand(docs, least, top)
+    assert collocations(frame.limit(0)).count() == 0
