@@ -180,3 +180,38 @@ def element_set_fold(column: str, template: str, element: str = "bigint") -> Fol
         finish=F.sort_array,
         fields=(column,),
     )
+
+
+def streak_fold(day: str, template: str) -> Fold:
+    """Longest run of consecutive days that have rows (0.0 if none), for look-back windows.
+
+    The running value holds the first and last day, the lengths of the runs that begin and
+    end there, and the longest run.
+    """
+
+    def run(first: Column, last: Column, head: Column, tail: Column, best: Column) -> Column:
+        names = ("first", "last", "head", "tail", "best")
+        return F.struct(*[c.cast("long").alias(n) for c, n in zip((first, last, head, tail, best), names)])
+
+    def merge(a: Column, b: Column) -> Column:
+        shared = a["last"] - b["first"] + 1  # 1 for the same day, 0 for the next one
+        touch = shared >= 0
+        across = a["tail"] + b["head"] - shared
+        whole_a, whole_b = (x["last"] - x["first"] + 1 == x["head"] for x in (a, b))
+        head = F.when(touch & whole_a, across).otherwise(a["head"])
+        tail = F.when(touch & whole_b, across).otherwise(b["tail"])
+        best = F.greatest(a["best"], b["best"], F.when(touch, across))
+        return F.when(a["first"].isNull(), b).when(b["first"].isNull(), a).otherwise(run(a["first"], b["last"], head, tail, best))
+
+    def step(acc: Column, row: Column) -> Column:
+        return merge(acc, run(row[day], row[day], F.lit(1), F.lit(1), F.lit(1)))
+
+    nothing = F.lit(None)
+    return Fold(
+        template=template,
+        zero=run(nothing, nothing, nothing, nothing, nothing),
+        step=step,
+        merge=merge,
+        finish=lambda acc: F.coalesce(acc["best"].cast("double"), F.lit(0.0)),
+        fields=(day,),
+    )

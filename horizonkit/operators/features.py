@@ -51,7 +51,7 @@ from horizonkit.functions.measures import (
     default_measures,
 )
 
-# Fan-in of the middle level of the fold tree (see _fold_days).
+# Fan-in of the middle level of the fold tree (see fold_days).
 FOLD_FAN_IN = 256
 
 _DAY = "_day"
@@ -197,7 +197,7 @@ def _cumulative(
     return read.groupBy(key, F.col(_CUT).alias(anchor_time)).agg(*cols)
 
 
-def _fold_days(facts: DataFrame, key: str, fact_time: str, m: Fold) -> DataFrame:
+def fold_days(facts: DataFrame, key: str, fact_time: str, m: Fold) -> DataFrame:
     """Per (key, day): the fold accumulator of that day's rows.
 
     A tree of three folds keeps every collected list bounded whatever the
@@ -240,7 +240,7 @@ def _nested(
     """Same result as ``_cumulative``, by folding each key's daily records."""
     plain = [m for m in measures if not isinstance(m, Fold)]
     folds = [m for m in measures if isinstance(m, Fold)]
-    tables = _compact(facts, key, fact_time, plain) + [_fold_days(facts, key, fact_time, m) for m in folds]
+    tables = _compact(facts, key, fact_time, plain) + [fold_days(facts, key, fact_time, m) for m in folds]
     daily = tables[0]
     for t in tables[1:]:
         daily = daily.join(t, [key, _DAY], "full")
