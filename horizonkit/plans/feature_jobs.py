@@ -8,6 +8,7 @@ the result DataFrame lazily; nothing is collected to the driver.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from horizonkit.functions.measures import (
     DEFAULT_HORIZONS,
@@ -18,11 +19,14 @@ from horizonkit.functions.measures import (
     max_fold,
     mean_fold,
 )
-from horizonkit.operators import approx, feature_tables, history
+from horizonkit.operators import approx, comparison, feature_tables, history
 from horizonkit.operators.features import feature_columns
 from horizonkit.operators.features import horizon_features as _features
 from horizonkit.plans import catalog
 
+#: Event days of 2022 and of 2023.
+BASELINE_DAYS, CURRENT_DAYS = (18993, 19357), (19358, 19722)
+
 _SESSIONS = DistinctElements(column="sessionids", template="PRE_%_sessions")
 _PAGES = Sum(column="pagecount", template="PRE_%_PAGE_COUNT")
 _VIEWS = Sum(column="viewcount", template="PRE_%_VIEW_COUNT")
@@ -149,3 +153,10 @@ def horizon_distinct_ids_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct session ids per customer event row and default horizon."""
     anchors, facts = _inputs(spark, folder)
     return approx.horizon_distinct_approx(anchors, facts)
+
+
+def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each default feature's distribution over the events of 2023 moved from that of 2022."""
+    anchors, facts = _inputs(spark, folder)
+    table = _features(anchors.dropDuplicates(["event_id"]), facts)
+    return comparison.feature_drift(table, feature_columns(), *(F.col("eventdate").between(*days) for days in (BASELINE_DAYS, CURRENT_DAYS)))

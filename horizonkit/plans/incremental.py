@@ -13,7 +13,7 @@ as a snapshot, so reads never merge more than that many epochs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from horizonkit.operators.features import facts_of_keys, horizon_features
@@ -71,3 +71,20 @@ def refresh_feature_table(
     if number % COMPACT_EVERY == 0:
         table.compact(spark, schema, KEYS)
     return path
+
+
+def correct_feature_table(
+    spark: SparkSession, events: DataFrame, facts: DataFrame, withdrawn: Column, new_day: Column, root: str
+) -> DataFrame:
+    """Next version after delivered facts turned out wrong; returns the corrected facts.
+
+    ``facts`` are the rows that the table was built from.  Rows for which ``withdrawn``
+    holds are taken back, and the day of the others becomes ``new_day``.  Only events of
+    customers with a corrected row are computed again, from all their remaining facts, so an
+    id that another row still holds stays counted; all other events keep their rows.
+    """
+    gone = F.coalesce(withdrawn, F.lit(False))
+    changed = facts.where(gone | ~new_day.eqNullSafe(F.col("sessiondate")))
+    corrected = facts.where(~gone).withColumn("sessiondate", new_day.cast(facts.schema["sessiondate"].dataType))
+    refresh_feature_table(spark, events, corrected, changed, root)
+    return corrected

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from horizonkit.operators import approx, reports, rollups
+from horizonkit.operators import approx, event_types, reports, rollups
 from horizonkit.plans import catalog
 
 # First and last day number the session facts are expected to cover
@@ -75,3 +75,13 @@ def customer_distinct_ids_approx(spark: SparkSession, folder: str) -> DataFrame:
 def daily_active_customers_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct customers with a session on each day."""
     return approx.distinct_keys_per_day_approx(catalog.facts(spark, folder))
+
+
+def event_type_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Per event type and default horizon: distinct session ids, customers and session rows."""
+    return event_types.event_type_reach(catalog.anchors(spark, folder), catalog.facts(spark, folder))
+
+
+def event_type_frequent_ids_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Session ids with an unusual share of the traffic of customers with a given event type."""
+    return event_types.event_type_frequent_ids(catalog.anchors(spark, folder), catalog.facts(spark, folder))

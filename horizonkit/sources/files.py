@@ -9,12 +9,14 @@ column reads both Parquet string and binary columns, and a declared
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from horizonkit import storage
 from horizonkit.functions.days import date_of_day
 
 # Timestamps without zone keep all six fractional digits in JSON text.
@@ -125,3 +127,28 @@ def read_by_month(spark: SparkSession, path: str, schema: StructType, *, name: s
     """Read a folder written by :func:`export_by_month`, the month kept as a string."""
     full = StructType([*schema.fields]).add(name, "string")
     return spark.read.schema(full).parquet(path)
+
+
+def compact_parquet(spark: SparkSession, source: str, target: str, *, file_bytes: int = 128 << 20) -> str:
+    """The rows of the Parquet folder ``source`` in few files of about ``file_bytes``, as the new folder ``target``.
+
+    Spark packs the source's files, largest first, into read tasks of at most
+    ``file_bytes``, and each task writes one file; rows are not shuffled.  With B bytes
+    in the source that makes at most ``1 + 2 * B / file_bytes`` files.  Larger source
+    files are split at their row groups.
+
+    ``source`` is only read.  ``target`` appears in one move, once every file is written:
+    a run that stops leaves no target, and one that finds a target returns it as it is.
+    """
+    if storage.exists(spark, target):
+        return target
+    packing = spark.newSession()  # the settings below are for this read alone
+    for name, value in {"maxPartitionBytes": file_bytes, "openCostInBytes": 0, "minPartitionNum": 1}.items():
+        packing.conf.set(f"spark.sql.files.{name}", str(value))
+    staging = f"{target.rstrip('/')}.partial-{uuid.uuid4().hex[:12]}"
+    packing.read.option("recursiveFileLookup", True).parquet(source).write.parquet(staging)
+    try:
+        storage.rename(spark, staging, target)
+    except FileExistsError:
+        pass  # another run finished first, with the same rows
+    return target
