@@ -15,8 +15,8 @@ under a repeated window is removed.
     group that still has a long common prefix.  The order of the windows that start
     before the anchor follows from these two, and in each run of equal windows the
     earliest is the first occurrence.
-3.  *Removal.*  A document keeps what its first occurrences and its unrepeated
-    bytes cover.
+3.  *Removal.*  Stretches that are known to be repeated are cut from a text at once;
+    windows that sorting shows to be repeated are cut from what is left.
 
 An anchor with more different stretches than one task should hold (a common line
 in ever new surroundings) has its windows counted one by one instead, spread by
@@ -152,35 +152,57 @@ def _anchored(length: int):
 
 
 _SEGMENT = pa.struct([("anchor", pa.int64()), ("first", pa.int32()), ("last", pa.int32()), ("anchor_at", pa.int32()), ("bytes", pa.binary())])
+_SPANS = pa.list_(pa.list_(pa.int32()))
+
+
+def _listed(column: pa.Array, text: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Whether each text's list has the given position."""
+    sizes = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    known = np.repeat(np.arange(len(column)), sizes) << 32 | column.flatten().to_numpy(zero_copy_only=False)
+    return np.isin(text << 32 | first, known)
+
+
+def _grouped(rows: np.ndarray, values: list, n: int) -> list[list]:
+    """Values as one list for each of n rows; ``rows`` ascends."""
+    cuts = np.searchsorted(rows, np.arange(n + 1)).tolist()
+    return [values[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+
+
+def _without(text: bytes, spans: list[list[int]]) -> bytes:
+    edges = [0, *(x for span in spans for x in span), len(text)]
+    return b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2]))
 
 
 def _settled(length: int):
-    """Splits each text's stretches into first occurrences and those still to be compared."""
+    """Cuts what is certainly repeated, and lists the stretches that are still to be compared."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = text_bytes(batch.column("text"))
-            lists = [batch.column(c).to_pylist() for c in ("alone", "shared", "common")]
-            fresh: list[list[int]] = [[] for _ in range(batch.num_rows)]
-            segments: list[list[list[dict]]] = [[[] for _ in range(batch.num_rows)] for _ in (1, 2)]
-            sets = [[frozenset(x or ()) for x in column] for column in lists]
-            for s in stretches(data, offsets, length):
-                rows = zip(s.text.tolist(), s.first.tolist(), s.last.tolist(), s.anchor_at.tolist(), s.anchor.view(np.int64).tolist())
-                for text, first, last, anchor_at, anchor in rows:
-                    if first in sets[0][text]:
-                        if fresh[text] and fresh[text][-1] == first:
-                            fresh[text][-1] = last + 1
-                        else:
-                            fresh[text] += [first, last + 1]
-                        continue
-                    for kind in (0, 1):
-                        if first in sets[kind + 1][text]:
-                            begin = int(offsets[text])
-                            some = data[begin + first : begin + last + length].tobytes()
-                            segments[kind][text].append({"anchor": anchor, "first": first, "last": last, "anchor_at": anchor_at, "bytes": some})
-            columns = [batch.column(c) for c in ("doc_id", "doc", "place", "text")]
-            columns += [pa.array(fresh, pa.list_(pa.int32())), *(pa.array(x, pa.list_(_SEGMENT)) for x in segments)]
-            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "doc", "place", "text", "fresh", "shared", "common"])
+            n, found = batch.num_rows, list(stretches(data, offsets, length))
+            text, first, last, anchor_at, anchor = (np.concatenate([np.zeros(0, dtype=np.int64), *(s[i] for s in found)]) if i < 4 else np.concatenate([np.zeros(0, dtype=np.uint64), *(s[i] for s in found)]) for i in range(5))
+            alone, shared, common = (_listed(batch.column(c), text, first) for c in ("alone", "shared", "common"))
+
+            gone = np.flatnonzero(~(alone | shared | common))
+            begin, end, of = first[gone], last[gone] + length, text[gone]
+            new = np.ones(len(gone), dtype=bool)
+            new[1:] = (np.diff(of) != 0) | (begin[1:] > end[:-1])
+            closes = np.append(new[1:], True)[: len(gone)]
+            spans = _grouped(of[new], np.stack((begin[new], end[closes]), axis=1).tolist(), n)
+            whole = [data[a:b].tobytes() for a, b in zip(offsets[:-1].tolist(), offsets[1:].tolist())]
+            left = [_without(t, cut) if cut else t for t, cut in zip(whole, spans)]
+
+            segments = []
+            for kind in (shared, common):
+                rows = np.flatnonzero(kind)
+                columns = zip(*(c[rows].tolist() for c in (text, anchor.view(np.int64), first, last, anchor_at)))
+                values = [{"anchor": a, "first": f, "last": z, "anchor_at": at, "bytes": whole[t][f : z + length]} for t, a, f, z, at in columns]
+                segments.append(pa.array(_grouped(text[rows], values, n), pa.list_(_SEGMENT)))
+            rows = np.flatnonzero(shared | common)
+            asked = _grouped(text[rows], np.stack((first[rows], last[rows] + 1), axis=1).tolist(), n)
+            columns = [batch.column("doc_id"), pa.array(np.diff(offsets)), pa.array(spans, _SPANS), pa.array(left, pa.binary())]
+            columns += [batch.column("doc"), batch.column("place"), pa.array(asked, _SPANS), *segments]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_bytes", "removed", "kept", "doc", "place", "asked", "shared", "common"])
 
     return run
 
@@ -336,29 +358,46 @@ def _sorted_around_anchors(length: int):
     return run
 
 
-def _removed(length: int):
-    """Byte spans under windows that are no first occurrence, and the bytes that are left."""
+def merged(spans: list[list[int]]) -> list[list[int]]:
+    """Spans joined where they overlap or touch, in order."""
+    out: list[list[int]] = []
+    for start, end in sorted(spans):
+        if out and start <= out[-1][1]:
+            out[-1][1] = max(out[-1][1], end)
+        else:
+            out.append([start, end])
+    return out
+
+
+def _finished(length: int):
+    """Cuts the compared windows too, but for those that are first occurrences."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = text_bytes(batch.column("text"))
-            spans, left = [], []
-            more = batch.column("more").to_pylist()
-            for i, fresh in enumerate(batch.column("fresh").to_pylist()):
-                pairs = sorted([*zip(fresh[::2], fresh[1::2]), *((x["start"], x["end"]) for x in more[i] or ())])
-                size, at, cut = int(offsets[i + 1] - offsets[i]), 0, []
-                for start, end in [*pairs, (max(size - length + 1, 0), 0)]:
-                    if start > at:  # the windows from ``at`` to ``start`` are repeated
-                        if cut and at <= cut[-1][1]:
-                            cut[-1][1] = start - 1 + length
-                        else:
-                            cut.append([at, start - 1 + length])
-                    at = max(at, end)
-                text = data[offsets[i] : offsets[i + 1]].tobytes()
-                edges = [0, *(x for span in cut for x in span), size]
-                spans.append(cut)
-                left.append(b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2])))
-            columns = [batch.column("doc_id"), pa.array(np.diff(offsets)), pa.array(spans, pa.list_(pa.list_(pa.int32()))), pa.array(left, pa.binary())]
+            removed, left = batch.column("removed").to_pylist(), batch.column("kept").to_pylist()
+            asked, fresh = batch.column("asked").to_pylist(), batch.column("fresh").to_pylist()
+            for i, size in enumerate(batch.column("n_bytes").to_pylist()):
+                firsts, more = merged([[x["start"], x["end"]] for x in fresh[i] or ()]), []
+                at = 0
+                for start, end in merged(asked[i]):  # what lies between first occurrences is repeated
+                    while at < len(firsts) and firsts[at][0] < end:
+                        if firsts[at][0] > start:
+                            more.append([start, firsts[at][0] - 1 + length])
+                        start = firsts[at][1]
+                        at += 1
+                    if start < end:
+                        more.append([start, end - 1 + length])
+                if not more:
+                    continue
+                before, removed[i] = removed[i], merged([*removed[i], *more])
+                # the text is already without the earlier spans: place what is left of it, then cut again
+                text, at = bytearray(size), 0
+                edges = [0, *(x for span in before for x in span), size]
+                for a, b in zip(edges[::2], edges[1::2]):
+                    text[a:b] = left[i][at : at + b - a]
+                    at += b - a
+                left[i] = _without(bytes(text), removed[i])
+            columns = [batch.column("doc_id"), batch.column("n_bytes"), pa.array(removed, _SPANS), pa.array(left, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "n_bytes", "removed", "kept"])
 
     return run
@@ -413,8 +452,9 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH, group: int
         F.collect_list(F.when(F.col("n") > group, F.col("start"))).alias("common"),
     )
     segments = "array<struct<anchor: bigint, first: int, last: int, anchor_at: int, bytes: binary>>"
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, doc bigint, place bigint, text string, fresh array<int>, shared {segments}, common {segments}"
-    settled = kept(docs.join(lists.hint("merge"), ["doc", "place"], "left").select("doc_id", "doc", "place", "text", "alone", "shared", "common").mapInArrow(_settled(length), schema), "passages")
+    result = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes bigint, removed array<array<int>>, kept binary"
+    schema = f"{result}, doc bigint, place bigint, asked array<array<int>>, shared {segments}, common {segments}"
+    settled = kept(docs.join(lists.hint("merge"), ["doc", "place"], "left").mapInArrow(_settled(length), schema), "passages")
 
     shared = settled.select("doc", "place", F.explode("shared").alias("s")).select("doc", "place", "s.*")
     shared = shared.repartition("anchor").sortWithinPartitions("anchor", "doc", "place", "first")
@@ -423,11 +463,8 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH, group: int
     windows = windows.mapInArrow(_windows_of_common(length), "doc bigint, place bigint, start int, window binary")
     windows = windows.groupBy("window").agg(F.min(F.struct("doc", "place", "start")).alias("at")).select("at.*")
     fresh = fresh.unionByName(windows.withColumn("end", F.col("start") + 1))
-    fresh = fresh.groupBy("doc", "place").agg(F.collect_list(F.struct("start", "end")).alias("more"))
-
-    open_ones = (F.size("shared") > 0) | (F.size("common") > 0)
-    columns = ["doc_id", "text", "fresh", "more"]
-    done = settled.where(~open_ones).withColumn("more", F.lit(None).cast(fresh.schema["more"].dataType)).select(columns)
-    rest = settled.where(open_ones).select("doc_id", "doc", "place", "text", "fresh").join(fresh.hint("merge"), ["doc", "place"], "left").select(columns)
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes bigint, removed array<array<int>>, kept binary"
-    return done.unionByName(rest).mapInArrow(_removed(length), schema)
+    fresh = fresh.groupBy("doc", "place").agg(F.collect_list(F.struct("start", "end")).alias("fresh"))
+
+    columns = ["doc_id", "n_bytes", "removed", "kept"]
+    still_open = settled.where(F.size("asked") > 0).select(*columns, "doc", "place", "asked").join(fresh.hint("merge"), ["doc", "place"], "left")
+    return settled.where(F.size("asked") == 0).select(columns).unionByName(still_open.select(*columns, "asked", "fresh").mapInArrow(_finished(length), result))
