@@ -46,6 +46,9 @@ GROUP = 100_000
 #: Stretches held while repeated ones are collapsed before the shuffle.
 HELD = 1_000_000
 
+#: Kinds of first occurrences: the only stretch of its anchor, one of some, one of very many.
+ALONE, SHARED, COMMON = 0, 1, 2
+
 _SPAN = 1 << 17  # bytes worked on at a time; positions take the low bits of a packed hash
 _LOW = np.uint64(_SPAN - 1)
 _PLACES = np.arange(_SPAN, dtype=np.uint64)
@@ -156,10 +159,16 @@ _SPANS = pa.list_(pa.list_(pa.int32()))
 
 
 def _listed(column: pa.Array, text: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Whether each text's list has the given position."""
+    """What each text's list says of the given position: one more than its kind, or 0."""
     sizes = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
-    known = np.repeat(np.arange(len(column)), sizes) << 32 | column.flatten().to_numpy(zero_copy_only=False)
-    return np.isin(text << 32 | first, known)
+    values = column.flatten().to_numpy(zero_copy_only=False)
+    known = np.repeat(np.arange(len(column)), sizes) << 32 | values >> 2
+    order = np.argsort(known)
+    asked = text << 32 | first
+    at = np.minimum(np.searchsorted(known, asked, sorter=order), max(len(known) - 1, 0))
+    if not len(known):
+        return np.zeros(len(asked), dtype=np.int64)
+    return np.where(known[order[at]] == asked, (values[order[at]] & 3) + 1, 0)
 
 
 def _grouped(rows: np.ndarray, values: list, n: int) -> list[list]:
@@ -181,9 +190,10 @@ def _settled(length: int):
             data, offsets = text_bytes(batch.column("text"))
             n, found = batch.num_rows, list(stretches(data, offsets, length))
             text, first, last, anchor_at, anchor = (np.concatenate([np.zeros(0, dtype=np.int64), *(s[i] for s in found)]) if i < 4 else np.concatenate([np.zeros(0, dtype=np.uint64), *(s[i] for s in found)]) for i in range(5))
-            alone, shared, common = (_listed(batch.column(c), text, first) for c in ("alone", "shared", "common"))
+            kind = _listed(batch.column("firsts"), text, first)
+            shared, common = kind == SHARED + 1, kind == COMMON + 1
 
-            gone = np.flatnonzero(~(alone | shared | common))
+            gone = np.flatnonzero(kind == 0)
             begin, end, of = first[gone], last[gone] + length, text[gone]
             new = np.ones(len(gone), dtype=bool)
             new[1:] = (np.diff(of) != 0) | (begin[1:] > end[:-1])
@@ -193,8 +203,8 @@ def _settled(length: int):
             left = [_without(t, cut) if cut else t for t, cut in zip(whole, spans)]
 
             segments = []
-            for kind in (shared, common):
-                rows = np.flatnonzero(kind)
+            for chosen in (shared, common):
+                rows = np.flatnonzero(chosen)
                 columns = zip(*(c[rows].tolist() for c in (text, anchor.view(np.int64), first, last, anchor_at)))
                 values = [{"anchor": a, "first": f, "last": z, "anchor_at": at, "bytes": whole[t][f : z + length]} for t, a, f, z, at in columns]
                 segments.append(pa.array(_grouped(text[rows], values, n), pa.list_(_SEGMENT)))
@@ -446,11 +456,8 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH, group: int
     n = F.count("*").over(Window.partitionBy("anchor"))
     start = F.col("at.place").bitwiseAND(F.lit(2**32 - 1)).cast("int")
     firsts = firsts.select(F.col("at.doc").alias("doc"), F.col("at.place").bitwiseAND(F.lit(-(2**32))).alias("place"), start.alias("start"), n.alias("n"))
-    lists = firsts.groupBy("doc", "place").agg(
-        F.collect_list(F.when(F.col("n") == 1, F.col("start"))).alias("alone"),
-        F.collect_list(F.when((F.col("n") > 1) & (F.col("n") <= group), F.col("start"))).alias("shared"),
-        F.collect_list(F.when(F.col("n") > group, F.col("start"))).alias("common"),
-    )
+    kind = F.when(F.col("n") == 1, ALONE).when(F.col("n") <= group, SHARED).otherwise(COMMON)
+    lists = firsts.groupBy("doc", "place").agg(F.collect_list(F.col("start").cast("bigint") * 4 + kind).alias("firsts"))
     segments = "array<struct<anchor: bigint, first: int, last: int, anchor_at: int, bytes: binary>>"
     result = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_bytes bigint, removed array<array<int>>, kept binary"
     schema = f"{result}, doc bigint, place bigint, asked array<array<int>>, shared {segments}, common {segments}"
