@@ -42,7 +42,7 @@ def _fields(line: Column) -> Column:
 
 
 def _common_type(found: Column) -> Column:
-    """The narrowest type that holds all values, whose own types are ``found`` (null for null values)."""
+    """The narrowest type that holds all values; ``found`` lists the types of a line's non-null values."""
     number = r"(BIGINT|DECIMAL\(.*\)|DOUBLE|FLOAT)"
     fits = [
         ("bigint", "BIGINT"),
@@ -54,9 +54,13 @@ def _common_type(found: Column) -> Column:
         ("array<boolean>", "ARRAY<(BOOLEAN|VOID)>"),
         ("array<string>", "ARRAY<.*>"),
     ]
+
+    def all_fit(pattern: str) -> Column:
+        return F.bool_and(F.when(F.size(found) > 0, F.forall(found, lambda t: t.rlike(f"^{pattern}$"))))
+
     kind = F.lit("string")
     for name, pattern in reversed(fits):
-        kind = F.when(F.bool_and(found.rlike(f"^{pattern}$")), F.lit(name)).otherwise(kind)
+        kind = F.when(all_fit(pattern), F.lit(name)).otherwise(kind)
     return kind
 
 
@@ -64,12 +68,14 @@ def inferred_fields(delivered: DataFrame) -> DataFrame:
     """Per kind and top-level field of readable lines: its type and in how many lines it is filled.
 
     ``delivered`` needs ``kind`` and ``line``.  Names are compared exactly.  A
-    field that is always null is a string.
+    field that is always null is a string.  A field that a line repeats is filled
+    once, and its type holds all of its values.
     """
-    values = delivered.select("kind", F.explode(_fields(F.col("line"))).alias("field", "value"))
-    found = F.when(F.col("value").isNotNull() & ~F.is_variant_null("value"), F.schema_of_variant("value"))
-    values = values.select("kind", "field", found.alias("found"))
-    return values.groupBy("kind", "field").agg(_common_type(F.col("found")).alias("type"), F.count("found").alias("filled"))
+    values = delivered.select("kind", F.map_entries(_fields(F.col("line"))).alias("all"))
+    values = values.select("kind", "all", F.explode(F.array_distinct(F.transform("all", lambda x: x["key"]))).alias("field"))
+    mine = F.filter("all", lambda x: (x["key"] == F.col("field")) & x["value"].isNotNull() & ~F.is_variant_null(x["value"]))
+    values = values.select("kind", "field", F.transform(mine, lambda x: F.schema_of_variant(x["value"])).alias("found"))
+    return values.groupBy("kind", "field").agg(_common_type(F.col("found")).alias("type"), F.count_if(F.size("found") > 0).alias("filled"))
 
 
 def _typed(delivered: DataFrame, fields: list[tuple[str, str]]) -> DataFrame:

@@ -44,9 +44,10 @@ JSON_OPTIONS = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false"}
 def is_one_object(line: F.Column) -> F.Column:
     """Whether a line, white space around it aside, is one JSON object and nothing else."""
     text = strip_white_space(line)
-    # a second value after the object would make the list longer, or the list unreadable
-    alone = F.size(F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", JSON_OPTIONS)) == 2
-    return F.coalesce(text.startswith("{") & text.endswith("}") & alone, F.lit(False))
+    # a second value would make one of these lists longer, or unreadable: the reader stops where a list is
+    # closed, so text that closes it early shows only with a value put before it
+    after, before = (F.size(F.from_json(F.concat(F.lit(a), text, F.lit(b)), "array<string>", JSON_OPTIONS)) for a, b in (("[", ",0]"), ("[0,", "]")))
+    return F.coalesce(text.startswith("{") & text.endswith("}") & (after == 2) & (before == 2), F.lit(False))
 
 
 def parsed_column(line: F.Column, schema: StructType) -> tuple[F.Column, F.Column]:

@@ -38,6 +38,7 @@ def test_delivered_fields_get_the_narrowest_type(spark, tmp_path):
         ("a-2", "{'n': None}"),
         ("a-2", "{'n': 1} {'n': 2}"),
         ("b", '{"n": "text"}'),
+        ("c", '{"a": 1, "a": 2.5, "b": null, "b": null}'),
         ("b", ""),
     ]
     rows = [(name, i, line) for i, (name, line) in enumerate(delivered)]
@@ -49,7 +50,8 @@ def test_delivered_fields_get_the_narrowest_type(spark, tmp_path):
         ("a", "ids"): ("array<bigint>", 2), ("a", "mixed"): ("string", 2), ("a", "none"): ("string", 0),
         ("a", "empty"): ("array<string>", 2), ("a", "f"): ("array<double>", 1), ("a", "t"): ("array<boolean>", 1),
         ("a", "s"): ("array<string>", 1), ("a", "o"): ("string", 1), ("a", "big"): ("double", 1), ("b", "n"): ("string", 1),
+        ("c", "a"): ("double", 1), ("c", "b"): ("string", 0),
     }
     table = spark.read.parquet(f"{output}/kind=a").orderBy("line_no")
     assert [tuple(r) for r in table.select("x", "ids", "mixed").collect()] == [(1.0, [1, None], "1"), (2.5, [], "1"), (1000.0, None, None)]
-    assert sorted(r["line_no"] for r in spark.read.parquet(f"{output}/_rejected").collect()) == [3, 4, 6]
+    assert sorted(r["line_no"] for r in spark.read.parquet(f"{output}/_rejected").collect()) == [3, 4, 7]

@@ -129,9 +129,9 @@ def test_numbered_lines_across_splits(spark, tmp_path):
 
 
 def test_a_line_holds_exactly_one_object(spark):
-    # made-up lines: two objects, trailing text and a word that is no number
-    bad = ["{'cid': 1} {'cid': 2}", "{'cid': 1}, {'x': 3}", "{'cid': 1} garbage}", "{'cid': 1, 'x': NaN}"]
+    # made-up lines: two objects, trailing text, a word that is no number and brackets that close too early
+    bad = ["{'cid': 1} {'cid': 2}", "{'cid': 1}, {'x': 3}", "{'cid': 1} garbage}", "{'cid': 1, 'x': NaN}", "{'cid': 1},0],[{'x': 3}", "{'cid': 1}],[{'x': 3}"]
     good = ["{'cid': 1}", ' {"cid": 1, "x": [1, {"y": "},{"}]} ']
     rows = [("events-1.json", i, x) for i, x in enumerate(bad + good)]
     got = lines.parse_event_lines(spark.createDataFrame(rows, "file_name string, line_no bigint, line string"))
-    assert sorted(r.line_no for r in got.collect()) == [4, 5]
+    assert sorted(r.line_no for r in got.collect()) == [6, 7]
