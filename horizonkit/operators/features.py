@@ -22,11 +22,13 @@ strategy (default) builds exactly that:
 4. keep the probes, spread the horizons into columns, and join back to the
    anchor rows on (key, anchor day), zero-filling anchors without facts.
 
-Facts that can never qualify (keys without anchors, days past a key's last
-cutoff) are dropped before step 1 when the anchor keys are proven few enough
-to broadcast, and otherwise just before step 3, through a join that shares
-the window's exchange.  A join on the key right after step 1 would let Spark
-cluster the step-1 aggregations by the key alone and undo the spreading.
+Facts that can never qualify are dropped twice.  Before step 1, so before any id
+is exploded or shuffled, a filter of fixed size, one bit per hash of a key, drops the
+facts of most keys without anchors.  It is broadcast whatever the number of keys, and
+never drops a key that has anchors.  The rest, and days past a key's last cutoff, go
+just before step 3, through a join that shares the window's exchange.  A join on the key
+itself right after step 1 would let Spark cluster the step-1 aggregations by the key
+alone and undo the spreading.
 
 The ``nested`` strategy collects each key's compact daily records (again at
 most one per day) into an array and folds the records up to each cutoff.  It
@@ -39,6 +41,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from horizonkit.functions.measures import (
     DEFAULT_HORIZONS,
@@ -51,6 +54,9 @@ from horizonkit.functions.measures import (
     default_measures,
 )
 
+# Bits of the filter of anchor keys; its table has one row for 64 of them, at most 262,144.
+FILTER_BITS = 1 << 24
+
 # Fan-in of the middle level of the fold tree (see fold_days).
 FOLD_FAN_IN = 256
 
@@ -82,6 +88,26 @@ def clean_facts(facts: DataFrame, key: str, fact_time: str) -> DataFrame:
     return facts.where(F.col(key).isNotNull() & F.col(fact_time).isNotNull())
 
 
+def facts_of_likely_keys(facts: DataFrame, anchors: DataFrame, key: str = "cid", bits: int = FILTER_BITS) -> DataFrame:
+    """``facts`` without most rows whose key no anchor has; rows of anchor keys all stay.
+
+    Each key sets one of ``bits`` bits, chosen by its hash.  With n keys, a share of
+    about n / ``bits`` of the other keys stays too.
+    """
+    kinds = [t.schema[key].dataType for t in (facts, anchors)]
+    if all(isinstance(k, IntegralType) for k in kinds):
+        bit = F.pmod(F.xxhash64(F.col(key).cast("long")), F.lit(bits))
+    elif kinds[0] == kinds[1]:
+        bit = F.pmod(F.xxhash64(key), F.lit(bits))
+    else:
+        return facts  # equal keys of different types may have different hashes
+    place = bit.bitwiseAND(F.lit(63)).cast("int")
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    words = anchors.where(F.col(key).isNotNull()).select(F.shiftright(bit, 6).alias("_word"), one.alias("_bit")).groupBy("_word").agg(F.bit_or("_bit").alias("_bits"))
+    likely = facts.withColumn("_word", F.shiftright(bit, 6)).join(F.broadcast(words), "_word")
+    return likely.where(F.bit_get("_bits", place) == 1).select(*facts.columns)
+
+
 def facts_of_keys(facts: DataFrame, keys: DataFrame, key: str = "cid", fact_time: str = "sessiondate") -> DataFrame:
     """Facts whose key is in ``keys``, dealt out by key and day.
 
@@ -320,9 +346,9 @@ def horizon_features(
 
     ``strategy`` is ``cumulative``, ``nested`` or ``auto`` (nested only when
     a measure is a :class:`Fold`).  Both give the same table.  ``prune``
-    drops compact rows of keys without anchors and days past a key's last
-    cutoff just before the window of the cumulative strategy; it never changes
-    the result.  Building the plan starts no Spark job.
+    drops facts of keys without anchors before they are aggregated, and in the
+    cumulative strategy days past a key's last cutoff just before the window; it
+    never changes the result.  Building the plan starts no Spark job.
     """
     measures = list(measures) if measures is not None else default_measures()
     _validate(horizons, measures)
@@ -335,6 +361,8 @@ def horizon_features(
     keep = list(keep) if keep is not None else [key, anchor_time]
 
     usable = clean_facts(facts, key, fact_time)
+    if prune:
+        usable = facts_of_likely_keys(usable, anchors, key)
     limits = anchor_limits(anchors, key, anchor_time, max(horizons)) if prune and strategy == "cumulative" else None
     cutoffs = anchor_cutoffs(anchors, key, anchor_time)
     if strategy == "cumulative":

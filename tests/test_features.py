@@ -218,3 +218,16 @@ def test_folds_with_several_fields_and_with_arrays(golden):
     ids = horizon_features(ev, se, horizons=[7, 365], measures=[element_set_fold("sessionids", "ids_%", "int")])
     assert {r.cid: (r.ids_7, r.ids_365) for r in ids.collect()} == {
         21: ([5, 9, 12], [5, 9, 12, 31, 77]), 22: ([], [1, 2]), 23: ([], [3, 4]), 24: ([], [])}
+
+
+def test_the_key_filter_keeps_all_anchor_keys_and_few_others(spark):
+    from horizonkit.operators.features import facts_of_likely_keys
+
+    anchors = spark.range(0, 3000, 3).select(F.col("id").cast("int").alias("cid")).unionByName(spark.createDataFrame([(None,)], "cid int"))
+    facts = spark.range(-3000, 6000).select(F.col("id").alias("cid"), F.lit(1).alias("_word"))
+    for bits, most in ((1 << 20, 1020), (64, 9000)):
+        left = {r.cid for r in facts_of_likely_keys(facts, anchors, bits=bits).collect()}
+        assert set(range(0, 3000, 3)) <= left and len(left) <= most
+    assert facts_of_likely_keys(facts, anchors.limit(0)).count() == 0
+    text = facts.withColumn("cid", F.col("cid").cast("string"))
+    assert facts_of_likely_keys(text, anchors).count() == text.count()
