@@ -90,7 +90,8 @@ class LanguageModel:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Language and confidence from 0 to 1."""
-        if not self.names or not text or not _LETTER.search(text):
+        # fractions and raised digits match the pattern, but are no letters
+        if not self.names or not text or not any(m[0].isalpha() for m in _LETTER.finditer(text)):
             return UNDETERMINED, 0.0
         margins = trigrams(text) @ self.weights[:-1] + self.weights[-1]
         best = int(np.argmax(margins[: len(self.first)])) if self.first else 0
@@ -120,9 +121,13 @@ def trained(docs: DataFrame, may_learn: Column) -> LanguageModel:
     Rows with a null language or text are not learned from.
     """
     known = docs.where(may_learn & F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang")
-    each = max(1, SAMPLE_ROWS // max(1, known.select("lang").distinct().count()))
+    sizes = known.groupBy("lang").agg(F.count("*").alias("n"))
+    each = max(1, SAMPLE_ROWS // max(1, sizes.count()))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= each).select("doc_id", "lang").distinct()
+    # the rows ranked in one task: some times as many as are taken, however large the language
+    most = -(2.0**63) + 2.0**64 * (4 * each + 40) / F.col("n")
+    likely = known.join(sizes, "lang").where(F.xxhash64("doc_id") <= most)
+    chosen = likely.withColumn("place", F.row_number().over(order)).where(F.col("place") <= each).select("doc_id", "lang").distinct()
     sample = docs.select("doc_id", "lang", "text").where("text is not null").join(F.broadcast(chosen), ["doc_id", "lang"])
     rows = sample.select("doc_id", "lang", "text").mapInArrow(_trigram_rows, "doc_id bigint, lang string, trigrams binary").orderBy("doc_id", "trigrams").collect()
     x = np.stack([np.frombuffer(r["trigrams"], dtype=np.float16) for r in rows]).astype(np.float32) if rows else np.zeros((0, FEATURES), dtype=np.float32)

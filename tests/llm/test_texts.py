@@ -130,7 +130,7 @@ def test_languages_are_told_apart(spark):
     rng = random.Random(1)  # made-up languages: letters with different frequencies
     letters = {"en": "aaeethhn", "de": "aeiiuchn", "fr": "eeuoqulé", "es": "aaoollrñ"}
     rows = [(i, _speech(rng, letters[lang]), lang) for i in range(400) for lang in [rng.choice(sorted(letters))]]
-    odd = [(900, None, "en"), (901, "12 34 !", "en"), (902, _speech(rng, letters["de"]), None), (None, "aaeeth", "en")]
+    odd = [(900, None, "en"), (901, "12 34 \u00bd \u00b2 !", "en"), (902, _speech(rng, letters["de"]), None), (None, "aaeeth", "en")]
     docs = spark.createDataFrame(rows + odd, "doc_id bigint, text string, lang string")
     model = language_id.trained(docs, F.col("doc_id") % 4 != 2)
     got = {r.doc_id: r for r in language_id.predicted(docs, model).collect()}
