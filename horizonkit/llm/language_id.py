@@ -126,7 +126,8 @@ def trained(docs: DataFrame, may_learn: Column) -> LanguageModel:
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     # the rows ranked in one task: some times as many as are taken, however large the language
     most = -(2.0**63) + 2.0**64 * (4 * each + 40) / F.col("n")
-    likely = known.join(sizes, "lang").where(F.xxhash64("doc_id") <= most)
+    # the model has a machine for every two languages of a family, so there are few
+    likely = known.join(F.broadcast(sizes), "lang").where(F.xxhash64("doc_id") <= most)
     chosen = likely.withColumn("place", F.row_number().over(order)).where(F.col("place") <= each).select("doc_id", "lang").distinct()
     sample = docs.select("doc_id", "lang", "text").where("text is not null").join(F.broadcast(chosen), ["doc_id", "lang"])
     rows = sample.select("doc_id", "lang", "text").mapInArrow(_trigram_rows, "doc_id bigint, lang string, trigrams binary").orderBy("doc_id", "trigrams").collect()
