@@ -2,12 +2,13 @@
 
 Every paragraph passes points for its length and its commas to the elements
 around it, fewer the farther out they are and fewer if it is mostly links.  The
-element with the most points shows where the article is.  All text of the
-outermost article or main element around it is kept, and what stands beside that
-unless it is mostly links; without such an element, the same holds for the whole
-page.  Parts that never belong to an article (menus, forms, adverts, reader
-comments and so on) are taken out first, by tag, role and class name, but not an
-element around the article itself.
+element with the most points is the best container; if it is part of an article
+or main element, that whole element is.  Of what stands beside it, plain
+paragraphs and parts of the same kind continue the article.  A box of its own,
+one with a class, id or style, has to earn its place: it stays if its paragraphs
+are worth a fifth of the container's.  Parts that never belong to an article
+(menus, forms, adverts, reader comments and so on) are taken out first, by tag,
+role and class name, but not an element around the article itself.
 """
 
 from __future__ import annotations
@@ -24,11 +25,13 @@ from horizonkit.llm.tables import slices, with_columns
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(script|style|noscript|template|textarea|title|iframe|svg|math)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)(?:>|\Z)"
+    # a quoted value hides ">" only if its closing quote ends it; after a forgotten quote the tag ends at the next ">"
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*\"[^\"]*\"(?=[\s/>]|[\w-]+=|\Z)|=\s*'[^']*'(?=[\s/>]|[\w-]+=|\Z)|[^>])*+)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)",
     re.S | re.I,
 )
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
+_BOX = re.compile(r"""\b(class|id|style)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -47,8 +50,10 @@ OUTSIDE_NAMES = set(
 KEPT_TAGS = {"html", "body", "main", "article"}
 #: Elements that say themselves that they hold an article.
 MARKED = {"main", "article"}
-
-
+#: Elements that hold the whole page.
+PAGE = {"#root", "html", "body"}
+#: What a box beside the article must be worth, as a share of the article.
+BOX_SHARE = 0.2
 #: Words in a class name after which it tells of other parts, as in has-sidebar or no-comments.
 STATES = {"has", "no", "not", "with", "without"}
 
@@ -71,6 +76,12 @@ def _outside(tag: str, attributes: str) -> int:
     return found
 
 
+def _box(attributes: str) -> str:
+    """What tells an element apart as a box of its own: its class, else its id or style; empty if it has none."""
+    named = {name.lower(): value.strip("\"' ") for name, value in _BOX.findall(attributes)} if attributes.strip() else {}
+    return named.get("class") or named.get("id") or named.get("style") or ""
+
+
 def _left_out(tags: list[str], parents: list[int], outside: list[int], texts: list[tuple[int, str]]) -> list[bool]:
     """Which elements are outside the article, or in one that is; what holds the article is not."""
     n = len(tags)
@@ -107,7 +118,7 @@ def _left_out(tags: list[str], parents: list[int], outside: list[int], texts: li
 
 def main_text(html: str | None) -> str:
     """The article of a page as one line of text; empty if there is none."""
-    tags, parents, outside = ["#root"], [-1], [0]
+    tags, parents, outside, boxes = ["#root"], [-1], [0], [""]
     texts: list[tuple[int, str]] = []  # element and text, in page order; a line break stands for <br>
     at, here = 0, 0
 
@@ -137,14 +148,16 @@ def main_text(html: str | None) -> str:
             tags.append(tag)
             parents.append(here)
             outside.append(_outside(tag, token[4] or ""))
+            boxes.append(_box(token[4] or ""))
             if not token[0].endswith("/>") or tag in BLOCKS:
                 here = len(tags) - 1
     text_until(len(html))
     gone = _left_out(tags, parents, outside, texts)
-    return _best(tags, parents, gone, [(i, text) for i, text in texts if not gone[i]])
+    return _best(tags, parents, boxes, gone, [(i, text) for i, text in texts if not gone[i]])
 
 
-def _best(tags: list[str], parents: list[int], gone: list[bool], texts: list[tuple[int, str]]) -> str:
+def _best(tags: list[str], parents: list[int], boxes: list[str], gone: list[bool], texts: list[tuple[int, str]]) -> str:
+    """The text of the best container and of what belongs to it beside it."""
     n = len(tags)
     block, linked = list(range(n)), [False] * n  # the block around each element, and whether it is in a link
     for i in range(1, n):
@@ -157,38 +170,48 @@ def _best(tags: list[str], parents: list[int], gone: list[bool], texts: list[tup
         length[block[i]] += chars
         links[block[i]] += chars * linked[i]
         commas[block[i]] += text.count(",")
-    own = [0.0] * n
+    worth = [0.0] * n
     points = [0.0] * n
     for i in range(n):
         if length[i] and not gone[i]:
-            own[i] = (1 + commas[i] + length[i] / 100) * (1 - links[i] / length[i])
+            worth[i] = (1 + commas[i] + length[i] / 100) * (1 - links[i] / length[i])
             up, share = i if tags[i] not in PARAGRAPHS else parents[i], 1.0
             while up >= 0 and share > 0.1:
-                points[up] += own[i] * share
+                points[up] += worth[i] * share
                 up, share = parents[up], share / 2
     best = max(range(n), key=points.__getitem__)
     if not points[best]:
         return ""
-    core, up, around = best, best, set()
-    while up > 0:
-        core = up if tags[up] in MARKED else core
-        up = parents[up]
-    scope = parents[core] if tags[core] in MARKED else 0
-    up = parents[core]
-    while up >= 0:
-        around.add(up)
-        up = parents[up]
     held, held_links = length[:], links[:]
-    for i in range(n - 1, 0, -1):
+    for i in range(n - 1, 0, -1):  # from here on with all that is inside
         held[parents[i]] += held[i]
         held_links[parents[i]] += held_links[i]
+        worth[parents[i]] += worth[i]
+
+    above = [best]
+    while above[-1] > 0:
+        above.append(parents[above[-1]])
+    marked = [i for i in above if tags[i] in MARKED]
+    core = next((i for i in reversed(marked) if tags[i] == "article"), marked[-1] if marked else best)
+    scope = parents[marked[-1]] if marked else 0
+    around = set(above[above.index(core) + (tags[core] not in PAGE) :])
+
+    def belongs(i: int) -> bool:
+        """Whether a block beside the container is part of the article rather than a box of its own."""
+        if not boxes[i] or tags[i] in PARAGRAPHS or worth[i] >= BOX_SHARE * worth[core]:
+            return True
+        return tags[i] == tags[core] and (tags[i] == "section" or boxes[i] == boxes[core])
+
     # whole: all text in the element stays; near: its parts are judged one by one
     whole, near = [False] * n, [False] * n
     for i in range(n):
         near[i] = i == scope or (i > 0 and near[parents[i]])
-        prose = tags[i] == "h1" or 2 * held_links[i] <= held[i]
-        judged = i not in around and tags[i] in BLOCKS and (near[i] or tags[i] in MARKED)
-        whole[i] = i == core or (i > 0 and whole[parents[i]]) or (judged and prose)
+        whole[i] = (i == core and i not in around) or (i > 0 and whole[parents[i]])
+        if not whole[i] and i not in around and tags[i] in BLOCKS and (near[i] or tags[i] in MARKED):
+            if belongs(i):
+                whole[i] = tags[i] == "h1" or 2 * held_links[i] <= held[i]
+            else:
+                near[i] = False
     out, last = [], None
     for i, text in texts:
         if whole[i] or (near[i] and 2 * links[block[i]] <= length[block[i]]):

@@ -122,6 +122,22 @@ def test_what_stands_around_the_article_does_not_hide_it():
     assert main_text(f"<body><form><main>{story}<form>Mail</form></main></form>") == want
 
 
+def test_points_decide_what_stands_beside_the_article():
+    story = "".join(f"<p>Part {i} of the story, with a comma, and some more words.</p>" for i in range(8))
+    want = " ".join(f"Part {i} of the story, with a comma, and some more words." for i in range(8))
+    boxes = '<div class="col-2"><p>Opening hours 9 to 5.</p></div><div id="right-box"><p>Win a trip today.</p></div>'
+    for page in (f'<div class="story">{story}</div>{boxes}', f"<main>{boxes}<article>{story}</article></main>", f"{boxes}{story}"):
+        assert main_text(f"<body>{page}</body>") == want
+    assert main_text(f'<body><div class="one">{story}</div><div class="two">{story}</div>') == f"{want} {want}"
+    assert main_text(f'<body><div class="part">{story}</div><div class="part"><p>The end.</p></div>{boxes}') == f"{want} The end."
+
+
+def test_quotes_in_broken_tags_hide_no_text():
+    assert main_text('<p>Hello <a href="x>link</a> world</p>') == "Hello link world"
+    assert main_text('<p>Hello <a href="x>link</a> world</p><p class="y">more</p>') == "Hello link world more"
+    assert main_text("<p title=don't>The dogs' house</p><p title=\"a > b\"class='c'>in</p>") == "The dogs' house in"
+
+
 def _speech(rng, letters, n=60):
     return " ".join("".join(rng.choice(letters) for _ in range(rng.randint(2, 6))) for _ in range(n))
 
