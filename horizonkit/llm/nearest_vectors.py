@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import heapq
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -188,18 +189,24 @@ def nearest_vectors(vectors: DataFrame, is_query: Column | str, count: int = 20,
     ``vectors`` needs ``vec_id`` and ``embedding``; ``is_query`` is a condition
     on ``vec_id``.  The score is the inner product in double precision; ties go
     to the smaller vec_id.  Rows with a null vec_id, and vectors that are null,
-    empty, all zero or hold a null or non-finite component, take no part, nor do
-    those whose length is not the most common one.  Repeated rows count once.
-    With fewer rows than ``count`` a query gets all others.
+    empty, all zero or hold a null or non-finite component, take no part.
+    Vectors of different lengths have no inner product, so each length is
+    searched by itself, one after another.  Repeated rows count once.  With
+    fewer rows than ``count`` a query gets all others.
     """
-    session, more = vectors.sparkSession, count + 1  # a query may find itself
     finite = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     some = F.exists("embedding", lambda x: x != 0)
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"), "embedding").where(F.col("vec_id").isNotNull() & finite & some)
     rows = rows.select("vec_id", "vector", F.concat_ws("-", F.xxhash64("vector"), F.hash("vector")).alias("key"))
-    size = rows.groupBy(F.size("vector").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    rows = kept(rows.where(F.size("vector") == (size["n"] if size else 0)).dropDuplicates(["key", "vec_id"]), "vectors")
+    lengths = sorted(r["n"] for r in rows.select(F.size("vector").alias("n")).distinct().collect())
+    found = [_nearest_of_one_length(rows.where(F.size("vector") == n), is_query, count, recall) for n in lengths or [0]]
+    return reduce(DataFrame.unionByName, found)
 
+
+def _nearest_of_one_length(rows: DataFrame, is_query: Column | str, count: int, recall: float) -> DataFrame:
+    """The search among ``rows`` (vec_id, vector, key), whose vectors all have as many components."""
+    session, more = rows.sparkSession, count + 1  # a query may find itself
+    rows = kept(rows.dropDuplicates(["key", "vec_id"]), "vectors")
     smallest = F.row_number().over(Window.partitionBy("key").orderBy("vec_id"))
     groups = rows.withColumn("place", smallest).where(F.col("place") <= more).groupBy("key").agg(F.first("vector").alias("vector"), F.sort_array(F.collect_list("vec_id")).alias("ids"))
     asked = rows.where(is_query).select("vec_id", "key")

@@ -135,6 +135,9 @@ def test_nearest_vectors_reach_the_recall(spark):
         scores[query] = -np.inf
         hits += len({*np.lexsort((np.arange(3000), -np.round(scores, 9)))[:20].tolist()} & {*ids})
     assert hits >= 0.9 * 20 * len(found)
-    few = nearest_vectors(frame.where("vec_id < 3"), "vec_id = 0").collect()
+    shorter = spark.createDataFrame([(5120, [2.0]), (5121, [-1.0])], frame.schema)
+    few = nearest_vectors(frame.where("vec_id > 5000").union(shorter), "vec_id % 20 = 0").orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.rank, r.vec_id, r.score) for r in few] == [(5100, 1, 5120, 2.0), (5100, 2, 5121, -1.0), (5120, 1, 5100, 2.0), (5120, 2, 5121, -2.0)]
+    few = nearest_vectors(frame.where("vec_id < 3").union(shorter), "vec_id = 0").collect()
     assert sorted(r.vec_id for r in few) == [1, 2]
     assert nearest_vectors(frame.limit(0), "vec_id = 0").count() == 0
