@@ -30,18 +30,20 @@ just before step 3, through a join that shares the window's exchange.  A join on
 itself right after step 1 would let Spark cluster the step-1 aggregations by the key
 alone and undo the spreading.
 
-The ``nested`` strategy collects each key's compact daily records (again at
-most one per day) into an array and folds the records up to each cutoff.  It
-is required for caller-defined folds, which have no running-window form.
+The ``nested`` strategy merges each key's compact daily records (again at most
+one per day) into one record per span between two cutoffs, collects those into an
+array, and folds the spans up to each cutoff, every horizon going on from the next
+shorter one.  It is required for caller-defined folds, which have no running-window
+form.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import ArrayType, IntegralType
 
 from horizonkit.functions.measures import (
     DEFAULT_HORIZONS,
@@ -253,6 +255,11 @@ def fold_days(facts: DataFrame, key: str, fact_time: str, m: Fold) -> DataFrame:
     )
 
 
+def _ends_within(after: Column | None, until: Column) -> Callable[[Column], Column]:
+    """Whether a span ends after one day, if there is one, and no later than another."""
+    return lambda x: (x["_end"] <= until) if after is None else (x["_end"] > after) & (x["_end"] <= until)
+
+
 def _nested(
     facts: DataFrame,
     cutoffs: DataFrame,
@@ -263,7 +270,7 @@ def _nested(
     measures: Sequence[Measure],
     integer_sums: bool,
 ) -> DataFrame:
-    """Same result as ``_cumulative``, by folding each key's daily records."""
+    """Same result as ``_cumulative``, by folding each key's daily records, merged between cutoffs."""
     plain = [m for m in measures if not isinstance(m, Fold)]
     folds = [m for m in measures if isinstance(m, Fold)]
     tables = _compact(facts, key, fact_time, plain) + [fold_days(facts, key, fact_time, m) for m in folds]
@@ -271,10 +278,6 @@ def _nested(
     for t in tables[1:]:
         daily = daily.join(t, [key, _DAY], "full")
     slots = [m.slot for m in measures]
-    history = daily.groupBy(key).agg(F.collect_list(F.struct(_DAY, *slots)).alias("_hist"))
-    pairs = cutoffs.join(history, key, "left").withColumn(
-        "_hist", F.coalesce("_hist", F.array().cast(history.schema["_hist"].dataType))
-    )
 
     def zero(m: Measure) -> Column:
         if isinstance(m, Fold):
@@ -290,25 +293,41 @@ def _nested(
             return F.greatest(acc, x)
         return acc + F.coalesce(x, F.lit(0).cast("long"))
 
-    # One pass over the history updates every horizon: a record adds to the
-    # slots of each horizon whose cutoff it falls within.
-    slot = {(i, m.slot): f"_h{i}{m.slot}" for i in range(len(horizons)) for m in measures}
-    start = F.struct(*[zero(m).alias(slot[(i, m.slot)]) for i in range(len(horizons)) for m in measures])
-
-    def step(acc: Column, x: Column) -> Column:
-        fields = []
-        for i, r in enumerate(horizons):
-            inside = x[_DAY] <= F.col(anchor_time).cast("long") + F.lit(int(r))
-            for m in measures:
-                cur = acc[slot[(i, m.slot)]]
-                fields.append(F.when(inside, merge(m, cur, x[m.slot])).otherwise(cur).alias(slot[(i, m.slot)]))
-        return F.struct(*fields)
-
-    folded = pairs.select(key, anchor_time, F.aggregate("_hist", start, step).alias("_acc"))
+    start = F.struct(*[zero(m).alias(m.slot) for m in measures])
+
+    def add(acc: Column, x: Column) -> Column:
+        return F.struct(*[merge(m, acc[m.slot], x[m.slot]).alias(m.slot) for m in measures])
+
+    # The days between two cutoffs of a key count for the same anchors and horizons,
+    # so they are merged once; days past the last cutoff count for none.
+    reads = F.array(*[F.col(anchor_time).cast("long") + F.lit(int(r)) for r in horizons])
+    ends = cutoffs.select(key, F.explode(reads).alias(_DAY)).distinct().withColumn("_end", F.col(_DAY))
+    dated = daily.select(key, _DAY, F.struct(*slots).alias("_x")).unionByName(ends, allowMissingColumns=True)
+    next_end = F.min("_end").over(Window.partitionBy(key).orderBy(F.desc(_DAY)))
+    spans = (
+        dated.withColumn("_end", next_end)
+        .where(F.col("_x").isNotNull() & F.col("_end").isNotNull())
+        .groupBy(key, "_end")
+        .agg(F.collect_list("_x").alias("_xs"))
+        .select(key, "_end", F.aggregate("_xs", start, add).alias("_x"))
+    )
+    history = spans.groupBy(key).agg(F.collect_list(F.struct("_end", "_x")).alias("_hist"))
+
+    # Each horizon goes on from the next shorter one, so an anchor merges a span once.
+    folded = cutoffs.join(history, key, "left")
+    spans_type = ArrayType(spans.schema["_x"].dataType)
+    order = sorted(range(len(horizons)), key=lambda i: horizons[i])
+    value, after = start, None
+    for i in order:
+        end = F.col(anchor_time).cast("long") + F.lit(int(horizons[i]))
+        more = F.filter("_hist", _ends_within(after, end))
+        more = F.coalesce(F.transform(more, lambda x: x["_x"]), F.array().cast(spans_type))
+        folded = folded.withColumn(f"_h{i}", F.aggregate(more, value, add))
+        value, after = F.col(f"_h{i}"), end
     cols = [F.col(key), F.col(anchor_time)]
     for i, r in enumerate(horizons):
         for m in measures:
-            v = F.col("_acc")[slot[(i, m.slot)]]
+            v = F.col(f"_h{i}")[m.slot]
             v = m.finished(v) if isinstance(m, Fold) else v
             cols.append(_finish(m, v, integer_sums).alias(m.name(r)))
     return folded.select(*cols)
