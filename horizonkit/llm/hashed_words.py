@@ -19,6 +19,8 @@ _IN_WORD[48:58] = _IN_WORD[97:123] = _IN_WORD[128:] = True
 _BASE = 0x9E3779B97F4A7C15  # odd, so that its powers keep all 64 bits
 _POWERS = np.multiply.accumulate(np.full(64, _BASE, dtype=np.uint64))
 _GROUP_BYTES = 1 << 18
+#: A longer text is worked on in parts of about this size, cut between words.
+_PART_BYTES = 1 << 20
 
 
 class Words(NamedTuple):
@@ -50,7 +52,30 @@ def _powers(n: int) -> np.ndarray:
     return _POWERS
 
 
-def _hash(data: bytes, prefix_bytes: Sequence[int]) -> tuple[np.ndarray, ...]:
+def _part_end(data: bytes, start: int) -> int:
+    """Where a part that begins at ``start`` ends: at the end, or at the first byte outside words after its size."""
+    at = start + _PART_BYTES
+    while at < len(data):
+        inside = _IN_WORD[_LOWER[np.frombuffer(data, dtype=np.uint8, count=min(_PART_BYTES, len(data) - at), offset=at)]]
+        if not inside.all():
+            return at + int(inside.argmin())
+        at += len(inside)
+    return len(data)
+
+
+def _hash(data: bytes, prefix_bytes: Sequence[int]) -> tuple:
+    """Hashes, starts and ends of all words, and hashes of their prefixes."""
+    parts, at = [], 0
+    while at < len(data) or not parts:
+        end = _part_end(data, at)
+        hashes, starts, ends, prefixes = _hash_part(data[at:end], prefix_bytes)
+        parts.append((hashes, starts + at, ends + at, *prefixes.values()))
+        at = end
+    hashes, starts, ends, *prefixes = parts[0] if len(parts) == 1 else map(np.concatenate, zip(*parts))
+    return hashes, starts, ends, dict(zip(prefix_bytes, prefixes))
+
+
+def _hash_part(data: bytes, prefix_bytes: Sequence[int]) -> tuple:
     raw = _LOWER[np.frombuffer(data, dtype=np.uint8)]
     edges = np.diff(np.concatenate(([False], _IN_WORD[raw], [False])).astype(np.int8))
     starts, ends = np.flatnonzero(edges == 1), np.flatnonzero(edges == -1)

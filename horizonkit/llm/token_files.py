@@ -37,8 +37,8 @@ from pyspark.sql import functions as F
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 BITS = 60 // COUNTS
 BLOCK_IDS = 1 << 16
-#: Distinct pieces of text whose ids a worker remembers.
-REMEMBERED = 1_200_000
+#: Memory for the ids of pieces of text that a worker remembers, at about this much a piece and its characters and ids.
+REMEMBERED_BYTES, PIECE_BYTES = 250_000_000, 170
 
 
 def pack(ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -111,6 +111,7 @@ class _Pieces(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
+        self.held_bytes = 0
         vocabulary = self.tokenizer.get_vocab()
         self.begins = np.zeros(max(vocabulary.values()) + 1, dtype=bool)  # ids whose first byte is a space
         self.begins[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
@@ -122,11 +123,15 @@ class _Pieces(dict):
     def learn(self, new: set[str]) -> None:
         """Encodes new pieces, many in one text, which is cut again at ids that begin with a space."""
         spaced = [piece for piece in new if " " in piece]
-        self.update(zip(spaced, self.encode([f" {piece}" for piece in spaced])))
+        found = self.encode([f" {piece}" for piece in spaced])
+        self.update(zip(spaced, found))
+        self.held_bytes += PIECE_BYTES * len(new) + 4 * sum(map(len, spaced)) + sum(map(len, found))
         plain = list(new.difference(spaced))
         for i in range(0, len(plain), 1000):
             some = plain[i : i + 1000]
-            ids = np.array(self.tokenizer.encode(" " + " ".join(some), add_special_tokens=False).ids, dtype="<u4")
+            joined = " " + " ".join(some)
+            ids = np.array(self.tokenizer.encode(joined, add_special_tokens=False).ids, dtype="<u4")
+            self.held_bytes += 4 * (len(joined) - len(some)) * (not joined.isascii()) + 4 * len(ids)
             cuts = [*(np.flatnonzero(self.begins[ids]) * 4).tolist(), len(ids) * 4]
             held = ids.tobytes()
             self.update(zip(some, [held[a:b] for a, b in zip(cuts[:-1], cuts[1:])], strict=True))
@@ -155,8 +160,9 @@ def _cut(text: str) -> list[str]:
 def encoded_texts(texts: list[str], path: str) -> list[bytes]:
     """Little-endian 32-bit ids of each text."""
     known = _pieces(path)
-    if len(known) > REMEMBERED:
+    if known.held_bytes > REMEMBERED_BYTES:
         known.clear()
+        known.held_bytes = 0
     cut = [_cut(text) for text in texts]
     first = known.encode([pieces.pop(0) for pieces in cut])
     found = [list(map(known.get, pieces)) for pieces in cut]

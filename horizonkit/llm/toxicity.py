@@ -189,21 +189,29 @@ def trained(docs: DataFrame, labels: DataFrame, may_learn: Column) -> ToxicityMo
     return ToxicityModel(unique, weights, bias)
 
 
-def _scored(model):
+def _scored(model, name: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            yield with_columns(batch, toxicity=pa.array(model.value.scores(batch.column("text").to_pylist()), pa.float64()))
+            yield with_columns(batch, **{name: pa.array(model.value.scores(batch.column("text").to_pylist()), pa.float64())})
 
     return run
 
 
-def scored(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs``, which need a column ``text``, with ``toxicity`` (0 to 1) at the end.
+def scored(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
+    """``docs``, which need a column ``text``, with their score (0 to 1) as column ``name`` at the end.
 
     Null texts count as empty, and texts without words get the same low score.
-    Rows are scored one by one, over their whole texts; a column named toxicity
-    is replaced.
+    Rows are scored one by one, over their whole texts; a column of that name is
+    replaced.
     """
-    docs = docs.drop("toxicity")
+    docs = docs.drop(name)
     shared = docs.sparkSession.sparkContext.broadcast(model)
-    return docs.mapInArrow(_scored(shared), f"{ddl(docs)}, toxicity double")
+    return docs.mapInArrow(_scored(shared, name), f"{ddl(docs)}, `{name}` double")
+
+
+def without_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
+    """``docs`` that score below ``limit``; all columns stay as they are."""
+    name = "toxicity"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return scored(docs, model, name).where(F.col(name) < limit).drop(name)

@@ -12,7 +12,7 @@ from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from horizonkit.llm import language_id, source_mix, toxicity
+from horizonkit.llm import hashed_words, language_id, source_mix, toxicity
 from horizonkit.llm.chat_format import conversation_digests, formatted_conversations, parse, render
 from horizonkit.llm.main_text import main_text, main_texts
 from horizonkit.llm.token_files import encoded_texts, pack, read_tokens, unpack, write_tokens
@@ -172,10 +172,26 @@ def test_toxic_texts_are_found(spark):
     got = {r.doc_id: r.toxicity for r in toxicity.scored(docs, model).collect()}
     assert all((got[i] >= 0.5) == bool(y) for i, _, y in rows if i % 3 == 0)
     assert got[700] == got[701] < 0.5
+    clean = toxicity.without_toxic(docs, model)
+    assert clean.columns == docs.columns and {r.toxicity for r in clean.collect()} == {"clash", ""}
+    assert {r.doc_id for r in clean.collect()} == {i for i, score in got.items() if score < 0.5}
     untaught = toxicity.trained(docs, labels.limit(0), F.lit(True))
     assert untaught.scores(["you idiot moron", "fine"])[0] > 0.5 > untaught.scores(["fine"])[0]
 
 
+def test_words_of_a_long_text_do_not_depend_on_its_parts(monkeypatch):
+    rng = random.Random(9)
+    long = " ".join("é" * rng.randrange(40) + str(rng.randrange(10 ** rng.randrange(1, 30))) for _ in range(3000))
+    texts = hashed_words.encoded([None, long, "x" * 5000, " ", "One two"])
+
+    def found():
+        return [part.tolist() for g in hashed_words.words(texts, (3, 5)) for part in (g.hashes, g.starts, g.ends, g.bounds, *g.prefixes.values())]
+
+    whole = found()
+    monkeypatch.setattr(hashed_words, "_PART_BYTES", 700)
+    assert found() == whole
+
+
 def test_mix_comes_near_its_targets(spark):
     rng = random.Random(6)
     rows = [(i, " ".join(["w"] * rng.randint(1, 30)), rng.choice(["a", "a", "a", "b", "c", None])) for i in range(3000)]
