@@ -19,9 +19,9 @@ from horizonkit.storage import new_work_dir
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the toxicity model, learned from all labels, does not reject."""
+    """Documents that the toxicity model, learned from a bounded sample of the labels, does not reject."""
     model = toxicity.trained(docs, read_table(spark, sf_dir, "labels"), F.lit(True))
-    return toxicity.scored(docs, model).where("toxicity < 0.5").drop("toxicity")
+    return toxicity.without_toxic(docs, model)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
