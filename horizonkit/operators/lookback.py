@@ -183,10 +183,11 @@ def lookback_folds(
         return F.aggregate(values, measure.zero, measure.merge).alias(measure.slot)
 
     blocks = daily.select("*", levels.alias("_b")).select(key, "_b.*", "_day", measure.slot)
-    blocks = blocks.join(parts.select(key, "level", "block").distinct(), [key, "level", "block"], "left_semi")
+    # blocks shrink so well in a shuffle that Spark would take them for small tables and send them all to the driver
+    blocks = blocks.join(parts.select(key, "level", "block").distinct().hint("merge"), [key, "level", "block"], "left_semi")
     blocks = blocks.groupBy(key, "level", "block").agg(in_order("_day"))
-    values = parts.join(blocks, [key, "level", "block"]).groupBy(key, "_anchor", "_r").agg(in_order("_n"))
+    values = parts.join(blocks.hint("merge"), [key, "level", "block"]).groupBy(key, "_anchor", "_r").agg(in_order("_n"))
     columns = [F.first(F.when(F.col("_r") == r, measure.finished(F.col(measure.slot))), ignorenulls=True).alias(measure.name(r)) for r in horizons]
     table = values.groupBy(key, "_anchor").agg(*columns)
-    rows = anchors.withColumn("_anchor", F.col(anchor_time).cast("long")).join(table, [key, "_anchor"], "left")
+    rows = anchors.withColumn("_anchor", F.col(anchor_time).cast("long")).join(table.hint("merge"), [key, "_anchor"], "left")
     return rows.select(*keep, *[F.coalesce(measure.name(r), measure.finished(measure.zero)).alias(measure.name(r)) for r in horizons])
