@@ -1,13 +1,13 @@
 """Compact rollups of the facts: per (key, element), per (key, day) and per key.
 
 Distinct-element counts never collect a key's elements into one value: the
-elements are exploded, deduplicated with a shuffle on (key, element) or
-(key, day, element), and then counted with another partial aggregation.
+elements are exploded, deduplicated with a shuffle on (key, element), and then
+counted with another partial aggregation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -60,17 +60,13 @@ def daily_rollup(
         _zero(F.sum(F.col(page).cast("long"))).alias("page_sum"),
         _zero(F.sum(F.col(view).cast("long"))).alias("view_sum"),
     )
-    seen = _elements(f, key, ids, fact_time).select(key, fact_time, "id").distinct()
-    distinct = seen.groupBy(key, fact_time).agg(F.count(F.lit(1)).alias("distinct_ids"))
-    new = (
-        seen.groupBy(key, "id")
-        .agg(F.min(fact_time).alias(fact_time))
-        .groupBy(key, fact_time)
-        .agg(F.count(F.lit(1)).alias("new_ids"))
-    )
+    # in order of day, the elements of a key need one shuffle and no table of all of them in memory
+    before = F.lag(fact_time).over(Window.partitionBy(key, "id").orderBy(fact_time))
+    seen = _elements(f, key, ids, fact_time).select(key, fact_time, before.alias("_before"))
+    seen = seen.where(F.col("_before").isNull() | (F.col("_before") < F.col(fact_time)))
+    counts = seen.groupBy(key, fact_time).agg(F.count(F.lit(1)).alias("distinct_ids"), F.count_if(F.col("_before").isNull()).alias("new_ids"))
     return (
-        stats.join(distinct, [key, fact_time], "left")
-        .join(new, [key, fact_time], "left")
+        stats.join(counts, [key, fact_time], "left")
         .select(
             key, fact_time, "session_rows", "page_sum", "view_sum",
             _zero(F.col("distinct_ids")).alias("distinct_ids"), _zero(F.col("new_ids")).alias("new_ids"),
