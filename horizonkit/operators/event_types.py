@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from horizonkit.functions.measures import DEFAULT_HORIZONS
+from horizonkit.operators.features import facts_of_likely_keys
 from horizonkit.operators.reports import normalized_type
 
 #: A value is frequent if it makes up more than this share of its type's values.
@@ -52,9 +53,10 @@ def event_type_reach(
         return rows.where("_h is not null").groupBy("event_type", "_h").agg(F.count("*").alias(name))
 
     days = facts.groupBy(key, "_day").agg(F.count("*").alias("_n")).join(last, key).withColumn("_h", step(F.col("_day"))).where("_h is not null")
-    seen = facts.select(key, "_day", F.explode(F.array_distinct(ids)).alias("_id")).where("_id is not null")
-    first = seen.groupBy(key, "_id").agg(F.min("_day").alias("_day"))
-    found = counted(first.join(last, key).groupBy("event_type", "_id").agg(F.min(step(F.col("_day"))).alias("_h")), "distinct_ids")
+    # ids travel to the join in their arrays, a fraction of the size of one row each
+    reached = facts_of_likely_keys(facts, anchors, key).select(key, "_day", ids).join(last, key).withColumn("_h", step(F.col("_day"))).where("_h is not null")
+    seen = reached.select("event_type", "_h", F.explode(F.array_distinct(ids)).alias("_id")).where("_id is not null")
+    found = counted(seen.groupBy("event_type", "_id").agg(F.min("_h").alias("_h")), "distinct_ids")
     found = found.unionByName(counted(days.groupBy("event_type", key).agg(F.min("_h").alias("_h")), "customers"), allowMissingColumns=True)
     found = found.unionByName(days.groupBy("event_type", "_h").agg(F.sum("_n").alias("session_rows")), allowMissingColumns=True)
 
