@@ -155,16 +155,18 @@ def _compact(facts: DataFrame, key: str, fact_time: str, measures: Sequence[Meas
 def first_seen_counts(facts: DataFrame, key: str, fact_time: str, column: str) -> DataFrame:
     """Per (key, day): how many distinct non-null elements of ``column`` the key saw first that day.
 
-    Elements are deduplicated within a row before exploding, then the first
-    day per (key, element) is found with a map-side partial aggregation and a
-    shuffle on (key, element); the counts shuffle on (key, day).
+    Elements are deduplicated within a row before exploding, then shuffled on
+    (key, element) and put in order of day, where the first row of each counts; the
+    counts shuffle on (key, day).  A sort can spill, while an aggregation would hold
+    nearly all elements of an input file in one task.
     """
     ids = facts.select(
         F.col(key),
         F.col(fact_time).cast("long").alias(_DAY),
         F.explode(F.array_distinct(F.col(column))).alias("_e"),
     ).where(F.col("_e").isNotNull())
-    first = ids.groupBy(key, "_e").agg(F.min(_DAY).alias(_DAY))
+    before = F.lag(_DAY).over(Window.partitionBy(key, "_e").orderBy(_DAY))
+    first = ids.select(key, _DAY, before.alias("_before")).where(F.col("_before").isNull())
     return first.groupBy(key, _DAY).agg(F.count(F.lit(1)).alias("_new"))
 
 
