@@ -2,13 +2,15 @@
 
 Where :mod:`horizonkit.operators.features` reads running totals at one cutoff, a
 look-back window has a first and a last day, and may count only facts that had
-arrived by a given time.  Nothing here pairs anchors with facts, so a key with
-many of both stays affordable.  Instead, ranges of days are cut into blocks of 1, 2,
-4, ... days (:func:`day_blocks`), and both sides meet in equi-joins or windows on a
-block:
-
-- :func:`lookback_features` turns each fact, and each sighting of an id, into the
-  range of anchor days that count it.  An id counts once per window, so its range
+arrived by a given time.  Only keys with few anchors are paired with their facts, so
+a key with many of both stays affordable.  For the others, ranges of days are cut into
+blocks of 1, 2, 4, ... days (:func:`day_blocks`), and both sides meet in equi-joins or
+windows on a block:
+
+- :func:`lookback_features` pairs the few anchors of most keys with the facts that they
+  can know; an id then counts from its latest such day on, for every horizon that reaches
+  back to it.  For keys with many anchors it turns each fact, and each sighting of an id,
+  into the range of anchor days that count it.  An id counts once per window, so its range
   leaves out the days on which a sighting that arrived earlier is in the window too.
   An anchor day lies in one block of each size; the values of a block are summed up
   to the anchor's own time.
@@ -18,15 +20,15 @@ block:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from horizonkit.functions.measures import DEFAULT_HORIZONS, DistinctElements, Fold, Max, Measure, default_measures
-from horizonkit.operators.features import clean_facts, fold_days
+from horizonkit.functions.measures import DEFAULT_HORIZONS, DistinctElements, Fold, Max, Measure, RowCount, default_measures
+from horizonkit.operators.features import clean_facts, facts_of_likely_keys, fold_days
 
-#: Keys with at most this many anchor days keep only the facts near one of them.
+#: Keys with at most this many anchors of different days or times are paired with their facts.
 FEW_DAYS = 16
 
 
@@ -47,14 +49,36 @@ def day_blocks(first: Column, last: Column, longest: int) -> Column:
     return F.array_compact(F.array(*left, *reversed(right)))
 
 
-def _anchor_days(probes: DataFrame, key: str) -> DataFrame:
-    """Each key's anchor days, or null where there are many."""
-    days = probes.groupBy(key).agg(F.collect_set("_day").alias("_days"))
-    return days.select(key, F.when(F.size("_days") <= FEW_DAYS, F.col("_days")).alias("_days"))
+def _totals(horizons: Sequence[int], measures: Sequence[Measure], counts: Callable[[int, int], Column]) -> list[Column]:
+    """Per horizon and measure the sum of the rows that count; ``counts`` gets a horizon's place and days."""
+    return [F.coalesce(F.sum(F.when(counts(i, r), F.col(m.slot))).cast("double"), F.lit(0.0)).alias(m.name(r)) for i, r in enumerate(horizons) for m in measures]
+
 
+def _by_pairs(facts: DataFrame, probes: DataFrame, key: str, horizons: Sequence[int], measures: Sequence[Measure]) -> DataFrame:
+    """Features per (key, anchor day, time), from pairs of ``probes`` with the facts that they can know.
 
-def _meets_anchor(first: Column, last: Column) -> Column:
-    return F.coalesce(F.exists("_days", lambda d: (d >= first) & (d <= last)), F.lit(True))
+    Each fact is paired at most FEW_DAYS times.  An id has one row per pair, whatever the
+    number of horizons.
+    """
+    anchor = [key, "_day", "_at"]
+    known = facts.withColumnsRenamed({"_day": "_seen", "_at": "_arrived"})
+    back = F.col("_day") - F.col("_seen")
+    pairs = known.join(probes, key).where(back.between(0, max(horizons)) & (F.col("_arrived") <= F.col("_at"))).withColumn("_back", back)
+    additive = [m for m in measures if not isinstance(m, DistinctElements)]
+    tables = []
+    if additive:
+        tables.append(pairs.groupBy(*anchor, "_back").agg(*[m.daily().alias(m.slot) for m in additive]))
+    for m in measures:
+        if isinstance(m, DistinctElements):
+            ids = pairs.select(*anchor, "_back", F.explode(F.array_distinct(m.column)).alias("_id")).where("_id is not null")
+            # dealt out by id: clustered by key, all ids of a hot key would meet in one task
+            latest = F.lag("_back").over(Window.partitionBy(*anchor, "_id").orderBy("_back"))
+            ids = ids.repartition(*anchor, "_id").select(*anchor, "_back", latest.alias("_later")).where("_later is null")
+            tables.append(ids.groupBy(*anchor, "_back").agg(F.count("*").alias(m.slot)))
+    found = tables[0]
+    for more in tables[1:]:
+        found = found.unionByName(more, allowMissingColumns=True)
+    return found.groupBy(*anchor).agg(*_totals(horizons, measures, lambda i, r: F.col("_back") <= int(r)))
 
 
 def _counted_ranges(facts: DataFrame, key: str, horizons: Sequence[int], measures: Sequence[Measure]) -> DataFrame:
@@ -98,6 +122,25 @@ def _summed_before(values: DataFrame, probes: DataFrame, keys: Sequence[str], by
     return rows.select("_kind", *names, *[F.sum(s).over(so_far).alias(s) for s in slots]).where("_kind = 1").drop("_kind")
 
 
+def _by_blocks(facts: DataFrame, probes: DataFrame, key: str, horizons: Sequence[int], measures: Sequence[Measure]) -> DataFrame:
+    """Features per (key, anchor day, time), from blocks of anchor days; no anchor is paired with a fact."""
+    slots, reach = [m.slot for m in measures], max(horizons)
+    ranges = _counted_ranges(facts, key, horizons, measures)
+    blocks = ranges.select(key, "_h", "_at", *slots, F.explode(day_blocks(F.col("_first"), F.col("_last"), reach + 1)).alias("_b"))
+    blocks = blocks.select(key, "_h", "_b.*", "_at", F.to_date("_at").alias("_date"), *slots)
+
+    levels = F.explode(F.array(*[F.struct(F.lit(k).alias("level"), F.shiftright("_day", k).alias("block")) for k in range((reach + 1).bit_length() + 1)]))
+    asked = probes.select("*", F.to_date("_at").alias("_date"), F.explode(F.array(*[F.lit(i) for i in range(len(horizons))])).alias("_h"))
+    asked = asked.select("*", levels.alias("_b")).select(key, "_day", "_at", "_date", "_h", "_b.*")
+    # earlier dates of arrival from daily sums, which bounds a hot key by the calendar; the anchor's own date in full
+    where = [key, "_h", "level", "block"]
+    daily = blocks.groupBy(*where, "_date").agg(*[F.sum(s).alias(s) for s in slots])
+    earlier = _summed_before(daily, asked, where, "_date", slots, inclusive=False)
+    same = blocks.join(probes.select(key, F.to_date("_at").alias("_date")).distinct(), [key, "_date"], "left_semi")
+    same = _summed_before(same, asked, [*where, "_date"], "_at", slots, inclusive=True)
+    return earlier.unionByName(same).groupBy(key, "_day", "_at").agg(*_totals(horizons, measures, lambda i, r: F.col("_h") == i))
+
+
 def lookback_features(
     anchors: DataFrame,
     facts: DataFrame,
@@ -124,31 +167,17 @@ def lookback_features(
     measures = list(measures) if measures is not None else default_measures()
     if any(isinstance(m, (Fold, Max)) for m in measures):
         raise ValueError("folds and maxima over a look-back window need lookback_folds")
-    slots, reach = [m.slot for m in measures], max(horizons)
     named = anchors.select(key, F.col(anchor_time).cast("long").alias("_day"), F.col(known_at).alias("_at"))
     probes = named.dropna().distinct()
-    days = _anchor_days(probes, key)
+    busy = probes.groupBy(key).agg(F.count("*").alias("_n")).where(F.col("_n") > FEW_DAYS).select(key)
 
-    near = clean_facts(facts, key, fact_time).where(F.col(arrived_at).isNotNull())
-    near = near.withColumn("_day", F.col(fact_time).cast("long")).withColumn("_at", F.col(arrived_at)).join(days, key)
+    usable = facts_of_likely_keys(clean_facts(facts, key, fact_time).where(F.col(arrived_at).isNotNull()), anchors, key)
+    read = {m.column for m in measures if not isinstance(m, RowCount)}
+    usable = usable.select(key, F.col(fact_time).cast("long").alias("_day"), F.col(arrived_at).alias("_at"), *sorted(read - {key}))
+    table = _by_pairs(usable, probes.join(busy, key, "left_anti"), key, horizons, measures)
     # dealt out by day again: clustered by key, all ids of a hot key would meet in one task
-    near = near.where(_meets_anchor(F.col("_day"), F.col("_day") + reach)).drop("_days").repartition(key, "_day")
-    ranges = _counted_ranges(near, key, horizons, measures).join(days, key).where(_meets_anchor(F.col("_first"), F.col("_last")))
-    blocks = ranges.select(key, "_h", "_at", *slots, F.explode(day_blocks(F.col("_first"), F.col("_last"), reach + 1)).alias("_b"))
-    blocks = blocks.select(key, "_h", "_b.*", "_at", F.to_date("_at").alias("_date"), *slots)
-
-    levels = F.explode(F.array(*[F.struct(F.lit(k).alias("level"), F.shiftright("_day", k).alias("block")) for k in range((reach + 1).bit_length() + 1)]))
-    asked = probes.select("*", F.to_date("_at").alias("_date"), F.explode(F.array(*[F.lit(i) for i in range(len(horizons))])).alias("_h"))
-    asked = asked.select("*", levels.alias("_b")).select(key, "_day", "_at", "_date", "_h", "_b.*")
-    # earlier dates of arrival from daily sums, which bounds a hot key by the calendar; the anchor's own date in full
-    where = [key, "_h", "level", "block"]
-    daily = blocks.groupBy(*where, "_date").agg(*[F.sum(s).alias(s) for s in slots])
-    earlier = _summed_before(daily, asked, where, "_date", slots, inclusive=False)
-    same = blocks.join(probes.select(key, F.to_date("_at").alias("_date")).distinct(), [key, "_date"], "left_semi")
-    same = _summed_before(same, asked, [*where, "_date"], "_at", slots, inclusive=True)
-
-    totals = [F.coalesce(F.sum(F.when(F.col("_h") == i, F.col(m.slot))).cast("double"), F.lit(0.0)).alias(m.name(r)) for i, r in enumerate(horizons) for m in measures]
-    table = earlier.unionByName(same).groupBy(key, "_day", "_at").agg(*totals)
+    theirs = usable.join(busy, key, "left_semi").repartition(key, "_day")
+    table = table.unionByName(_by_blocks(theirs, probes.join(busy, key, "left_semi"), key, horizons, measures))
     rows = anchors.withColumn("_day", F.col(anchor_time).cast("long")).withColumn("_at", F.col(known_at)).join(table, [key, "_day", "_at"], "left")
     return rows.select(*keep, *[F.coalesce(m.name(r), F.lit(0.0)).alias(m.name(r)) for r in horizons for m in measures])
 

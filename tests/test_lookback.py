@@ -52,7 +52,7 @@ EVENTS = "event_id bigint, cid bigint, eventdate int, recorded_at timestamp_ntz"
 SESSIONS = "cid bigint, sessiondate int, sessionids array<bigint>, pagecount int, ingested_at timestamp_ntz"
 
 
-@pytest.mark.parametrize("seed,few", [(1, 16), (2, 0)])
+@pytest.mark.parametrize("seed,few", [(1, 16), (2, 0), (5, 100), (6, 20)])
 def test_lookback_features_equal_brute_force(spark, monkeypatch, seed, few):
     from horizonkit.functions.measures import DistinctElements, RowCount, Sum
     from horizonkit.operators import lookback
