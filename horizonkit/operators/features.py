@@ -119,6 +119,15 @@ def facts_of_keys(facts: DataFrame, keys: DataFrame, key: str = "cid", fact_time
     return facts.join(keys, key, "left_semi").repartition(key, fact_time)
 
 
+def by_key(rows: DataFrame, key: str) -> DataFrame:
+    """Compact ``rows`` dealt out by key over all shuffle partitions, for a window over each key.
+
+    Short rows of numbers take a few bytes each in a shuffle and many times that in a sort.
+    Spark merges partitions by their size in the shuffle, unless their number is given.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
 def anchor_cutoffs(anchors: DataFrame, key: str, anchor_time: str) -> DataFrame:
     """Distinct (key, anchor day) pairs with both non-null."""
     return (
@@ -209,7 +218,7 @@ def _cumulative(
         t = t.withColumn(_KIND, F.lit(0))
         compact = t if compact is None else compact.unionByName(t, allowMissingColumns=True)
     probes = _probes(cutoffs, key, anchor_time, horizons)
-    rows = probes.unionByName(compact, allowMissingColumns=True)
+    rows = by_key(probes.unionByName(compact, allowMissingColumns=True), key)
     if limits is not None:
         # The window needs the rows clustered by key anyway, so dropping keys
         # without anchors and days past every cutoff here shares its exchange.
