@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from horizonkit.operators.features import clean_facts
+from horizonkit.operators.features import by_key, clean_facts
 
 
 def credited_facts(
@@ -23,7 +23,7 @@ def credited_facts(
     days = facts.select(key, fact_time).distinct().join(ends.select(key).distinct(), key, "left_semi")
     days = days.unionByName(ends, allowMissingColumns=True).groupBy(key, fact_time).agg(F.max(anchor_id).alias(anchor_id))
     following = Window.partitionBy(key).orderBy(F.desc(fact_time)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    days = days.select(key, fact_time, F.last(anchor_id, ignorenulls=True).over(following).alias(anchor_id)).where(F.col(anchor_id).isNotNull())
+    days = by_key(days, key).select(key, fact_time, F.last(anchor_id, ignorenulls=True).over(following).alias(anchor_id)).where(F.col(anchor_id).isNotNull())
     return facts.join(days, [key, fact_time])
 
 
@@ -32,7 +32,7 @@ def credited_totals(anchors: DataFrame, credited: DataFrame, *, anchor_id: str =
     sums = credited.groupBy(anchor_id).agg(
         F.count("*").alias("session_rows"), F.sum(F.col("pagecount").cast("long")).alias("page_sum"), F.sum(F.col("viewcount").cast("long")).alias("view_sum"), F.min(fact_time).alias("first_day")
     )
-    seen = credited.select(anchor_id, F.explode(F.array_distinct(ids)).alias("_id")).where("_id is not null").repartition(anchor_id, "_id").distinct()
+    seen = by_key(credited.select(anchor_id, F.explode(F.array_distinct(ids)).alias("_id")).where("_id is not null"), anchor_id, "_id").distinct()
     distinct = seen.groupBy(anchor_id).agg(F.count("*").alias("distinct_ids"))
     rows = anchors.join(sums, anchor_id, "left").join(distinct, anchor_id, "left")
     counts = [F.coalesce(n, F.lit(0).cast("long")).alias(n) for n in ("session_rows", "distinct_ids", "page_sum", "view_sum")]

@@ -119,13 +119,13 @@ def facts_of_keys(facts: DataFrame, keys: DataFrame, key: str = "cid", fact_time
     return facts.join(keys, key, "left_semi").repartition(key, fact_time)
 
 
-def by_key(rows: DataFrame, key: str) -> DataFrame:
-    """Compact ``rows`` dealt out by key over all shuffle partitions, for a window over each key.
+def by_key(rows: DataFrame, *keys: str) -> DataFrame:
+    """Compact ``rows`` dealt out by ``keys`` over all shuffle partitions, for a window or an aggregation.
 
     Short rows of numbers take a few bytes each in a shuffle and many times that in a sort.
     Spark merges partitions by their size in the shuffle, unless their number is given.
     """
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def anchor_cutoffs(anchors: DataFrame, key: str, anchor_time: str) -> DataFrame:
